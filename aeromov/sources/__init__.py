@@ -13,4 +13,8 @@ def reference_statement(select_sql: str) -> str:
     The definitions (file_status, M, D, FIRST, R) are plain SQL over the raw
     tables and serve as an independent statement of what the Spark jobs compute.
     """
-    return _CONFORMED_SQL.read_text() + "\n" + select_sql.strip() + "\n"
+    body = select_sql.strip()
+    if body[:4].upper() == "WITH":
+        # the statement's own definitions continue the shared WITH-list
+        body = "," + body[4:]
+    return _CONFORMED_SQL.read_text() + "\n" + body + "\n"

@@ -59,3 +59,8 @@ def first_airport_per_code(directory: DataFrame) -> DataFrame:
         .where(F.col("_rank") == 1)
         .drop("_rank")
     )
+
+
+# Reference statements in DuckDB SQL (see conformed_tables.sql), used by tests.
+CONFORM_AIRPORT_DIRECTORY_SQL = "SELECT * FROM D"
+FIRST_AIRPORT_PER_CODE_SQL = "SELECT * FROM FIRST"

@@ -170,27 +170,38 @@ def _field(fields: Column, pos_col: str) -> Column:
     return P.null_if_missing(F.try_element_at(fields, F.col(pos_col)))
 
 
-def conform_lines(lines: DataFrame, files: DataFrame, extras) -> DataFrame:
+RAW_TEXT_COLUMNS = ("raw_date", "raw_pax", "raw_passengers")
+
+
+def conform_lines(lines: DataFrame, files: DataFrame, extras, keep_raw: bool = False) -> DataFrame:
     """Type the lines of loadable files, given their per-file layout rows.
 
     ``files`` must hold one row per file with ``file_id``, ``source``,
     ``dataset``, the ``pos_*`` columns and one ``xpos_<name>`` column per extra.
+    With ``keep_raw`` the date, PAX and Pasajeros texts (after missing-value
+    handling) are kept as ``raw_date``, ``raw_pax`` and ``raw_passengers``.
     """
     fields = F.col("fields")
     typed = (
         lines.where(F.col("line") != "")
         .join(files, "file_id")
         .withColumn("fields", P.split_fields("line"))
+        .withColumns({
+            "raw_date": _field(fields, "pos_flight_date"),
+            "raw_pax": _field(fields, "pos_pax"),
+            "raw_passengers": _field(fields, "pos_passengers"),
+        })
     )
-    date_text = _field(fields, "pos_flight_date")
     columns = [
         F.col("dataset"), F.col("source"), F.col("file_id"), F.col("line_no"),
-        P.parse_day_first(date_text).alias("flight_date"),
+        P.parse_day_first("raw_date").alias("flight_date"),
         *[_field(fields, f"pos_{c}").alias(c) for c in TEXT_COLUMNS],
-        P.coerce_integer(_field(fields, "pos_passengers")).alias("passengers"),
-        P.coerce_decimal(_field(fields, "pos_pax")).alias("pax"),
+        P.coerce_integer("raw_passengers").alias("passengers"),
+        P.coerce_decimal("raw_pax").alias("pax"),
         *[_field(fields, f"xpos_{name}").alias(name) for name in extras],
     ]
+    if keep_raw:
+        columns += [F.col(c) for c in RAW_TEXT_COLUMNS]
     return typed.select(*columns)
 
 
@@ -209,6 +220,7 @@ def conform_reports(
     report_lines: DataFrame,
     extras=None,
     broadcast_rows: int = DEFAULT_FILE_BROADCAST_ROWS,
+    keep_raw: bool = False,
 ) -> DataFrame:
     """The conformed movement table: one typed row per non-empty line of each current, loadable file.
 
@@ -221,7 +233,7 @@ def conform_reports(
     files = _loadable_files(report_files, report_lines, extras)
     if report_files.count() <= broadcast_rows:
         files = F.broadcast(files)
-    return conform_lines(report_lines, files, extras)
+    return conform_lines(report_lines, files, extras, keep_raw=keep_raw)
 
 
 def report_header_map(report_files: DataFrame) -> DataFrame:
@@ -249,21 +261,33 @@ def report_header_map(report_files: DataFrame) -> DataFrame:
     )
 
 
-def raw_date_fields(report_files: DataFrame, report_lines: DataFrame) -> DataFrame:
-    """Loadable lines with the raw date, PAX and Pasajeros texts next to their typed values.
-
-    Used to list the rows whose text is present but does not coerce.
-    """
-    files = _loadable_files(report_files, report_lines, [])
-    if report_files.count() <= DEFAULT_FILE_BROADCAST_ROWS:
-        files = F.broadcast(files)
-    fields = F.col("fields")
-    lines = report_lines.where(F.col("line") != "").join(files, "file_id").withColumn(
-        "fields", P.split_fields("line")
-    )
-    return lines.select(
-        "file_id", "line_no", "dataset",
-        _field(fields, "pos_flight_date").alias("raw_date"),
-        _field(fields, "pos_pax").alias("raw_pax"),
-        _field(fields, "pos_passengers").alias("raw_passengers"),
-    )
+# Reference statements in DuckDB SQL (see conformed_tables.sql), used by tests.
+LOAD_STATUS_SQL = "SELECT file_id, source, dataset, file_name, current, status, reason, n_rows FROM file_status"
+CONFORM_REPORTS_SQL = (
+    "SELECT dataset, source, file_id, line_no, flight_date, flight_time, movement_type, airport, other_airport, "
+    "airline, aircraft, passengers, pax, Tipo_de_Vuelo, Estado_Dato FROM M"
+)
+REPORT_HEADER_MAP_SQL = """
+SELECT file_id, dataset, CAST(position AS INTEGER) AS position, raw_name, column_name,
+  CASE WHEN column_name = 'Fecha_UTC' THEN 'flight_date'
+       WHEN column_name = 'Fecha' AND NOT list_contains(names, 'Fecha_UTC') THEN 'flight_date'
+       WHEN column_name = 'Aerolinea_Nombre' THEN 'airline'
+       WHEN column_name = 'Aerolínea_Nombre' AND NOT list_contains(names, 'Aerolinea_Nombre') THEN 'airline'
+       WHEN column_name = 'Hora_UTC' THEN 'flight_time'
+       WHEN column_name = 'Tipo_de_Movimiento' THEN 'movement_type'
+       WHEN column_name = 'Aeropuerto' THEN 'airport'
+       WHEN column_name = 'Origen/Destino' THEN 'other_airport'
+       WHEN column_name = 'Aeronave' THEN 'aircraft'
+       WHEN column_name = 'Pasajeros' THEN 'passengers'
+       WHEN column_name = 'PAX' THEN 'pax'
+       ELSE column_name END AS conformed
+FROM (
+  SELECT file_id, dataset, names, raw_name, position, replace(trim(raw_name), ' ', '_') AS column_name
+  FROM (
+    SELECT file_id, dataset, names,
+           unnest(string_split(header, ';')) AS raw_name,
+           unnest(range(1, len(string_split(header, ';')) + 1)) AS position
+    FROM layout WHERE header IS NOT NULL
+  )
+)
+"""
