@@ -29,10 +29,12 @@ class Catalog:
 
     def __init__(self, raw: RawTables, floor: str = RECENT_FLOOR,
                  broadcast_rows: int = reports.DEFAULT_FILE_BROADCAST_ROWS,
-                 movements: DataFrame | None = None, directory: DataFrame | None = None):
+                 movements: DataFrame | None = None, directory: DataFrame | None = None,
+                 discover_extras: bool = False):
         self.raw = raw
         self.floor = floor
         self.broadcast_rows = broadcast_rows
+        self.discover_extras = discover_extras
         self._movements = movements
         self._directory = directory
 
@@ -51,7 +53,10 @@ class Catalog:
 
     @cached_property
     def extras(self) -> list[str]:
-        return reports.extra_columns(self.raw.report_files)
+        """Pass-through columns: the known ones, plus any found in the headers when discovering."""
+        if self.discover_extras:
+            return reports.extra_columns(self.raw.report_files)
+        return list(reports.KNOWN_EXTRAS)
 
     # --- movements --------------------------------------------------------
     @cached_property

@@ -31,7 +31,7 @@ def refresh_all_reports(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     root = out_dir or f"{shared_dir(spark)}/aeromov-tables"
     run_id = run_id or tables.new_run_id()
-    raw_catalog = Catalog.open(spark, base_dir)
+    raw_catalog = Catalog.open(spark, base_dir, discover_extras=True)
     written: list[tuple[str, int]] = []
 
     def put(name: str, df: DataFrame, partition_by=None) -> str:

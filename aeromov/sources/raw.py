@@ -33,6 +33,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than there are cores.
+
+    Parquet splits at row groups, so a small table written as one large row
+    group is read by one task. Below the default parallelism the rows are
+    redistributed round-robin before the per-row parsing; a large input
+    already has at least that many splits and is left as it is, so this never
+    adds a shuffle of big data.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The three raw tables of one delivery folder."""
@@ -45,6 +60,6 @@ class RawTables:
     def read(cls, spark: SparkSession, base_dir: str) -> "RawTables":
         return cls(
             report_files=read_table(spark, base_dir, REPORT_FILES),
-            report_lines=read_table(spark, base_dir, REPORT_LINES),
+            report_lines=spread_if_narrow(read_table(spark, base_dir, REPORT_LINES)),
             airport_directory=read_table(spark, base_dir, AIRPORT_DIRECTORY),
         )

@@ -144,11 +144,12 @@ def load_status(report_files: DataFrame, report_lines: DataFrame) -> DataFrame:
 
 
 def extra_columns(report_files: DataFrame) -> list[str]:
-    """Normalized header names of current files that feed no conformed column.
+    """Normalized header names that feed no conformed column, found in current files' headers.
 
-    They pass through the conformed table. The known extras are always
-    present; others found in the headers follow them in name order. This reads
-    only the header column of the small per-file table.
+    They pass through the conformed table. The known extras come first and
+    are always present; others follow in name order. Only the distinct names
+    reach the driver (a handful per report format), and the job reads only the
+    small per-file table.
     """
     consumed = set(DATE_NAMES[:1]) | set(AIRLINE_NAMES[:1]) | set(SINGLE_NAMES.values())
     layout = file_layout(report_files).where(F.col("current") & F.col("header").isNotNull())
@@ -226,9 +227,13 @@ def conform_reports(
 
     Repeated lines stay. Columns: dataset, source, file_id, line_no,
     flight_date, flight_time, movement_type, airport, other_airport, airline,
-    aircraft, passengers, pax, then the pass-through extras.
+    aircraft, passengers, pax, then the pass-through extras: the known ones by
+    default, or ``extras="discover"`` to also keep any other header column
+    found in the current files (one small job on the per-file table).
     """
     if extras is None:
+        extras = list(KNOWN_EXTRAS)
+    elif extras == "discover":
         extras = extra_columns(report_files)
     files = _loadable_files(report_files, report_lines, extras)
     if report_files.count() <= broadcast_rows:
