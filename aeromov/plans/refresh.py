@@ -4,8 +4,10 @@ The run validates the delivered files, writes the load status, conforms the
 movements (partitioned by dataset) and the directory, then reads those
 written tables back so that every page table starts from Parquet instead of
 re-parsing raw lines: the written tables cut the lineage and are shared by
-all page tables. Each table is published atomically (see ``tables``). A report
-file that fails validation only loses its own rows; the run goes on.
+all page tables. The conformed tables are committed first (the page tables
+read them); the page tables of the run are committed together at the end, so
+readers switch to a consistent set at once (see ``tables``). A report file
+that fails validation only loses its own rows; the run goes on.
 """
 
 from __future__ import annotations
@@ -32,16 +34,18 @@ def refresh_all_reports(spark: SparkSession, base_dir: str, out_dir: str | None
     root = out_dir or f"{shared_dir(spark)}/aeromov-tables"
     run_id = run_id or tables.new_run_id()
     raw_catalog = Catalog.open(spark, base_dir, discover_extras=True)
-    written: list[tuple[str, int]] = []
+    written: list[tuple[str, str, int]] = []
 
     def put(name: str, df: DataFrame, partition_by=None) -> str:
-        path, rows = tables.publish(df, root, name, run_id, partition_by)
-        written.append((name, rows))
+        path, rows = tables.write_version(df, root, name, run_id, partition_by)
+        written.append((name, path, rows))
         return path
 
     put("load_status", raw_catalog.load_status)
     movements_path = put("conform_reports", raw_catalog.movements, partition_by=["dataset"])
     directory_path = put("conform_airport_directory", raw_catalog.directory)
+    tables.commit(spark, root, run_id, written)
+    committed = len(written)
 
     movements = spark.read.schema(raw_catalog.movements.schema).parquet(movements_path).select(
         *raw_catalog.movements.columns
@@ -52,4 +56,5 @@ def refresh_all_reports(spark: SparkSession, base_dir: str, out_dir: str | None
     for page in pages.ALL_PAGES:
         for name, df in page(catalog).items():
             put(name, df)
-    return spark.createDataFrame(written, RESULT_SCHEMA)
+    tables.commit(spark, root, run_id, written[committed:])
+    return spark.createDataFrame([(name, rows) for name, _, rows in written], RESULT_SCHEMA)

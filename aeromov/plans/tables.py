@@ -1,11 +1,12 @@
 """Publish tables so that readers never see a half-written one.
 
 Each write goes to a fresh folder ``<root>/<name>/run=<run_id>`` that no
-reader looks at. Only after the write has succeeded is one row appended to
-the commit log ``<root>/_commits`` (name, path, rows, run, time). Readers
-resolve a table through the log, taking its latest commit, so a table is
-replaced whole or not at all, and a failed or interrupted write leaves the
-previous version in place.
+reader looks at. Only after the writes have succeeded are rows appended to
+the commit log ``<root>/_commits`` (name, path, rows, run, time), in one
+small append. Readers resolve a table through the log, taking its latest
+commit, so a table is replaced whole or not at all, tables committed together
+switch together, and a failed or interrupted write leaves the previous
+version in place.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,24 +32,34 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def publish(df: DataFrame, root: str, name: str, run_id: str, partition_by=None) -> tuple[str, int]:
-    """Write ``df`` as table ``name`` for this run and commit it; returns (path, rows).
+def write_version(df: DataFrame, root: str, name: str, run_id: str, partition_by=None) -> tuple[str, int]:
+    """Write ``df`` as this run's version of table ``name`` (not yet visible); returns (path, rows).
 
-    The row count is read back from the written files, so it is what readers
-    of the committed table get.
+    The row count is observed while writing, so it costs no extra pass.
     """
-    spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}/run={run_id}"
-    writer = df.write.mode("overwrite")
+    observed = Observation(f"rows_{name}")
+    writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    rows = spark.read.schema(df.schema).parquet(path).count()
-    commit = spark.createDataFrame(
-        [(name, path, int(rows), run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
+    return path, int(observed.get["rows"])
+
+
+def commit(spark: SparkSession, root: str, run_id: str, entries) -> None:
+    """Make written versions visible: one append of (name, path, rows) entries to the log."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(name, path, int(n), run_id, now) for name, path, n in entries]
+    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{root.rstrip('/')}/{COMMITS}"
     )
-    commit.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
-    return path, int(rows)
+
+
+def publish(df: DataFrame, root: str, name: str, run_id: str, partition_by=None) -> tuple[str, int]:
+    """Write and commit one table; returns (path, rows)."""
+    path, rows = write_version(df, root, name, run_id, partition_by)
+    commit(df.sparkSession, root, run_id, [(name, path, rows)])
+    return path, rows
 
 
 def commits(spark: SparkSession, root: str) -> DataFrame:
