@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 SEPARATOR = ";"
 
-# Field texts that mean "missing" in the reports, besides the empty string.
-# These are the default missing-value markers of the CSV reader the reports
-# were designed for, so a dashboard over the raw files treats them the same way.
+# Field texts that mean "missing" in the reports, besides the empty string:
+# the usual missing-value markers written by spreadsheet and CSV tools.
 MISSING_TOKENS = (
     "NA", "NaN", "nan", "-NaN", "-nan", "N/A", "n/a", "NULL", "null", "None",
     "<NA>", "#N/A", "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",

@@ -56,3 +56,24 @@ def test_name_variants_fold_case_space_and_unicode_form(spark):
     assert got == expected
     assert "aero sur" in got and "aéreo sur" in got and "strasse" in got
     assert "aerolıneas sur" not in got and "aerolineas sur" not in got
+
+
+def test_marker_clusters_match_a_brute_force_grid(spark, data_root):
+    import math
+
+    from aeromov.operators import airports, scopes
+
+    located = scopes.located_airports(Catalog.open(spark, str(data_root / "sf0.001")).directory)
+    points = [(r["code"], r["lat"], r["lon"]) for r in located.collect()]
+    expected = {}
+    for zoom in airports.DEFAULT_ZOOMS:
+        world = airports.TILE_PIXELS * 2 ** zoom
+        for code, lat, lon in points:
+            lat_rad = math.radians(max(min(lat, 85.05112878), -85.05112878))
+            x = (lon + 180.0) / 360.0 * world
+            y = (1 - math.log(math.tan(lat_rad) + 1 / math.cos(lat_rad)) / math.pi) / 2 * world
+            cell = (zoom, math.floor(x / airports.DEFAULT_RADIUS_PX), math.floor(y / airports.DEFAULT_RADIUS_PX))
+            expected[cell] = expected.get(cell, 0) + 1
+    got = {(r["zoom"], r["cell_x"], r["cell_y"]): r["airports"]
+           for r in airports.airport_marker_clusters(located).collect()}
+    assert got == expected
