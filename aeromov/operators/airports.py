@@ -1,8 +1,8 @@
 """Operators that combine movements with the airport directory.
 
 The directory is a fixed-size file (about a thousand rows); the lookup table
-derived from it (first row per code) is broadcast to joins with movements,
-which therefore never shuffle the movement side. A code listed twice in the
+derived from it (first row per code) is marked for broadcast by the catalog
+after a size check, so joins with movements never shuffle the movement side. A code listed twice in the
 directory resolves to its first listing, so joins never multiply movements.
 """
 
@@ -20,8 +20,8 @@ from aeromov.operators.scopes import located_airports
 def flights_with_airport_name(movements: DataFrame, first: DataFrame) -> DataFrame:
     """Every movement with the display name of its reporting airport and of its other end."""
     names = first.select("code", "name")
-    here = F.broadcast(names.select(F.col("code").alias("airport"), F.col("name").alias("airport_name")))
-    there = F.broadcast(names.select(F.col("code").alias("other_airport"), F.col("name").alias("other_airport_name")))
+    here = names.select(F.col("code").alias("airport"), F.col("name").alias("airport_name"))
+    there = names.select(F.col("code").alias("other_airport"), F.col("name").alias("other_airport_name"))
     return (
         movements.select("file_id", "line_no", "airport", "other_airport")
         .join(here, "airport", "left")

@@ -50,14 +50,17 @@ WHERE (raw_pax IS NOT NULL AND pax IS NULL) OR (raw_passengers IS NOT NULL AND p
 """
 
 
-def duplicate_lines(status: DataFrame, report_lines: DataFrame) -> DataFrame:
+def duplicate_lines(status: DataFrame, report_lines: DataFrame, small_files: bool = True) -> DataFrame:
     """Lines repeated within a current, loadable file: text, copies and first line number.
 
     A plain aggregate on (file_id, line): map tasks pre-aggregate, so a hot
-    file is never gathered into one task.
+    file is never gathered into one task. ``small_files`` says the per-file
+    table passed the broadcast size check.
     """
     loadable = status.where(F.col("current") & (F.col("status") == STATUS_OK)).select("file_id")
-    lines = report_lines.where(F.col("line") != "").join(F.broadcast(loadable), "file_id", "left_semi")
+    if small_files:
+        loadable = F.broadcast(loadable)
+    lines = report_lines.where(F.col("line") != "").join(loadable, "file_id", "left_semi")
     return (
         lines.groupBy("file_id", "line")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"))
@@ -74,13 +77,13 @@ GROUP BY l.file_id, l.line HAVING count(*) > 1
 """
 
 
-def unknown_airport_codes(movements: DataFrame, directory: DataFrame) -> DataFrame:
+def unknown_airport_codes(movements: DataFrame, first: DataFrame) -> DataFrame:
     """Airport and route-end codes that no directory row carries, with their movements.
 
-    Counts are aggregated first and the (small) set of directory codes is
-    anti-joined afterwards, so the movement side is never shuffled for the join.
+    Counts are aggregated first and the directory codes (the first-per-code
+    table: one row per non-null code) are anti-joined afterwards.
     """
-    known = F.broadcast(directory.where(F.col("code").isNotNull()).select("code").distinct())
+    known = first.select("code")
     parts = []
     for role in ("airport", "other_airport"):
         counts = (
@@ -101,7 +104,7 @@ WHERE other_airport IS NOT NULL AND other_airport NOT IN (SELECT code FROM D WHE
 """
 
 
-def restatement_diff(status: DataFrame, report_lines: DataFrame) -> DataFrame:
+def restatement_diff(status: DataFrame, report_lines: DataFrame, small_files: bool = True) -> DataFrame:
     """Compare each current delivery with the one it replaced, as multisets of line texts.
 
     Pairs come from the per-file table (one row per file). Lines of both
@@ -120,9 +123,9 @@ def restatement_diff(status: DataFrame, report_lines: DataFrame) -> DataFrame:
     tags = pairs.select(F.col("file_id").alias("tag_file"), F.col("file_id").alias("pair"), F.lit(1).alias("side")) \
         .unionByName(pairs.select(F.col("previous_file_id").alias("tag_file"), F.col("file_id").alias("pair"),
                                   F.lit(0).alias("side")))
-    lines = report_lines.where(F.col("line") != "").join(
-        F.broadcast(tags), report_lines["file_id"] == tags["tag_file"]
-    )
+    # two tag rows per restated file at most, bounded by the per-file table
+    tags = F.broadcast(tags) if small_files else tags
+    lines = report_lines.where(F.col("line") != "").join(tags, report_lines["file_id"] == tags["tag_file"])
     per_text = lines.groupBy("pair", "line").agg(
         F.count(F.when(F.col("side") == 1, 1)).alias("cur"),
         F.count(F.when(F.col("side") == 0, 1)).alias("prev"),

@@ -6,8 +6,9 @@ group limit applied before and after the window's shuffle, so every task keeps
 at most k rows per group; the window never holds raw movement rows, only
 aggregated (airport, route end) counts.
 
-Names and positions come from the first-per-code directory table, which is
-small and bounded by the directory file, and is broadcast.
+Names and positions come from the first-per-code directory table. It is
+bounded by the directory file, and the catalog marks it for broadcast after
+checking its size, so these joins never shuffle the movement side.
 """
 
 from __future__ import annotations
@@ -67,9 +68,7 @@ SELECT month, rank, airport, flights FROM (
 
 def route_destinations(routes: DataFrame, first: DataFrame) -> DataFrame:
     """Name and position of each top route end; unknown ends keep null attributes."""
-    ends = F.broadcast(first.select(
-        F.col("code").alias("other_airport"), F.col("name"), F.col("lat"), F.col("lon")
-    ))
+    ends = first.select(F.col("code").alias("other_airport"), F.col("name"), F.col("lat"), F.col("lon"))
     return routes.join(ends, "other_airport", "left").select(
         "airport", "rank", "other_airport", "flights", "name", "lat", "lon"
     )
@@ -95,7 +94,7 @@ def route_markers(recent: DataFrame, first: DataFrame, destinations: DataFrame)
     movement, plus one row per route destination of such an airport.
     """
     reporting = recent.where(F.col("airport").isNotNull()).select("airport").distinct()
-    origins = F.broadcast(first.select(F.col("code").alias("airport"), "name", "lat", "lon"))
+    origins = first.select(F.col("code").alias("airport"), "name", "lat", "lon")
     origin_rows = reporting.join(origins, "airport").select(
         "airport", F.lit("origin").alias("role"), F.lit(0).alias("rank"), F.col("airport").alias("code"),
         "name", "lat", "lon",
@@ -139,8 +138,8 @@ def route_pair_traffic(recent: DataFrame, first: DataFrame) -> DataFrame:
         )
     )
     names = first.select("code", "name")
-    here = F.broadcast(names.select(F.col("code").alias("airport"), F.col("name").alias("airport_name")))
-    there = F.broadcast(names.select(F.col("code").alias("other_airport"), F.col("name").alias("other_name")))
+    here = names.select(F.col("code").alias("airport"), F.col("name").alias("airport_name"))
+    there = names.select(F.col("code").alias("other_airport"), F.col("name").alias("other_name"))
     return (
         pairs.join(here, "airport", "left").join(there, "other_airport", "left")
         .select("airport", "other_airport", "airport_name", "other_name", "flights", "landings", "takeoffs", "total_pax")

@@ -13,7 +13,7 @@ compare them with the Spark operators.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromov.functions.formatting import count_where, month_label, month_start, round2, sum0, sum0_double
@@ -332,6 +332,46 @@ FROM b LEFT JOIN b p ON p.month = strftime(CAST(b.month || '-01' AS DATE) - INTE
 """
 
 
+def hour_of_day(time_text) -> Column:
+    """Hour 0-23 of a time written H:mm or HH:mm; null for any other text."""
+    t = F.col(time_text) if isinstance(time_text, str) else time_text
+    shaped = F.when(t.rlike(r"^[0-9]{1,2}:[0-5][0-9]$"), t)
+    hour = F.get(F.split(shaped, ":"), 0).try_cast("int")
+    return F.when(hour.between(0, 23), hour)
+
+
+def hourly_movement_profile(recent: DataFrame) -> DataFrame:
+    """Movements per (reporting airport, hour of day): the daily peak profile of each airport.
+
+    The hour comes from the movement's time text; rows whose time is missing
+    or not a valid H:mm time form a null-hour row, so an airport's hours sum
+    to its movements.
+    """
+    return (
+        recent.where(F.col("airport").isNotNull())
+        .groupBy("airport", hour_of_day("flight_time").alias("hour"))
+        .agg(
+            _flights(),
+            count_where(F.col("movement_type") == LANDING).alias("landings"),
+            count_where(F.col("movement_type") == TAKEOFF).alias("takeoffs"),
+        )
+    )
+
+
+HOURLY_MOVEMENT_PROFILE_SQL = """
+SELECT airport, hour, count(*) AS flights,
+       count(*) FILTER (WHERE movement_type = 'Aterrizaje') AS landings,
+       count(*) FILTER (WHERE movement_type = 'Despegue') AS takeoffs
+FROM (
+  SELECT airport, movement_type,
+         CASE WHEN regexp_full_match(flight_time, '[0-9]{1,2}:[0-5][0-9]')
+                   AND CAST(split_part(flight_time, ':', 1) AS INTEGER) BETWEEN 0 AND 23
+              THEN CAST(split_part(flight_time, ':', 1) AS INTEGER) END AS hour
+  FROM R WHERE airport IS NOT NULL
+) GROUP BY 1, 2
+"""
+
+
 # --- per-report comparisons ---------------------------------------------------
 
 def movement_balance_by_airport(movements: DataFrame) -> DataFrame:

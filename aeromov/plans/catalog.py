@@ -18,12 +18,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromov.functions.joins import broadcast_if_small
 from aeromov.operators.scopes import RECENT_FLOOR, recent_flights
 from aeromov.sources import directory as directory_source
 from aeromov.sources import reports
 from aeromov.sources.raw import RawTables
 
 
+# Directory rows up to which the first-per-code lookup is broadcast (a row is
+# about 200 bytes, so this keeps the broadcast under roughly 50 MB).
+DIRECTORY_BROADCAST_ROWS = 250_000
+
+
 class Catalog:
     """Raw and conformed tables of one delivery folder."""
 
@@ -43,6 +49,15 @@ class Catalog:
         return cls(RawTables.read(spark, base_dir), **kwargs)
 
     # --- per-file tables -------------------------------------------------
+    @cached_property
+    def file_count(self) -> int:
+        """Delivered files; bounds every per-file table, so it decides their broadcasts."""
+        return self.raw.report_files.count()
+
+    @cached_property
+    def small_files(self) -> bool:
+        return self.file_count <= self.broadcast_rows
+
     @cached_property
     def file_status(self) -> DataFrame:
         return reports.file_status(self.raw.report_files, self.raw.report_lines)
@@ -65,7 +80,8 @@ class Catalog:
         if self._movements is not None:
             return self._movements
         return reports.conform_reports(
-            self.raw.report_files, self.raw.report_lines, extras=self.extras, broadcast_rows=self.broadcast_rows
+            self.raw.report_files, self.raw.report_lines, extras=self.extras, broadcast_rows=self.broadcast_rows,
+            file_count=self.file_count,
         )
 
     @cached_property
@@ -73,7 +89,7 @@ class Catalog:
         """M with the raw date, PAX and Pasajeros texts kept (for quarantine lists)."""
         return reports.conform_reports(
             self.raw.report_files, self.raw.report_lines, extras=[], broadcast_rows=self.broadcast_rows,
-            keep_raw=True,
+            keep_raw=True, file_count=self.file_count,
         )
 
     @cached_property
@@ -91,8 +107,14 @@ class Catalog:
 
     @cached_property
     def first_airports(self) -> DataFrame:
-        """FIRST: the first directory row per non-null code."""
-        return directory_source.first_airport_per_code(self.directory)
+        """FIRST: the first directory row per non-null code.
+
+        It is broadcast to joins with movements when the directory has at most
+        ``DIRECTORY_BROADCAST_ROWS`` rows (it is a fixed file of about a
+        thousand); beyond that, joins are left to Spark.
+        """
+        first = directory_source.first_airport_per_code(self.directory)
+        return broadcast_if_small(first, DIRECTORY_BROADCAST_ROWS, rows=self.directory.count())
 
     @cached_property
     def first_code(self) -> DataFrame:

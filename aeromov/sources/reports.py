@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromov.functions import parsing as P
+from aeromov.functions.joins import broadcast_if_small
 
 # Raw header names (after normalizing) that feed each conformed column. The
 # second spelling is used only when the first is absent from the header.
@@ -222,6 +223,7 @@ def conform_reports(
     extras=None,
     broadcast_rows: int = DEFAULT_FILE_BROADCAST_ROWS,
     keep_raw: bool = False,
+    file_count: int | None = None,
 ) -> DataFrame:
     """The conformed movement table: one typed row per non-empty line of each current, loadable file.
 
@@ -236,8 +238,8 @@ def conform_reports(
     elif extras == "discover":
         extras = extra_columns(report_files)
     files = _loadable_files(report_files, report_lines, extras)
-    if report_files.count() <= broadcast_rows:
-        files = F.broadcast(files)
+    # one row per loadable file at most, so the delivered-file count bounds it
+    files = broadcast_if_small(files, broadcast_rows, rows=report_files.count() if file_count is None else file_count)
     return conform_lines(report_lines, files, extras, keep_raw=keep_raw)
 
 

@@ -46,6 +46,7 @@ CASES = {
     "avg_pax_by_day_airline": (jobs.avg_pax_by_day_airline, traffic.AVG_PAX_BY_DAY_AIRLINE_SQL),
     "passengers_by_day": (jobs.passengers_by_day, traffic.PASSENGERS_BY_DAY_SQL),
     "daily_airport_traffic": (jobs.daily_airport_traffic, traffic.DAILY_AIRPORT_TRAFFIC_SQL),
+    "hourly_movement_profile": (jobs.hourly_movement_profile, traffic.HOURLY_MOVEMENT_PROFILE_SQL),
     "airline_month_traffic": (jobs.airline_month_traffic, traffic.AIRLINE_MONTH_TRAFFIC_SQL),
     "airport_month_airline_traffic": (jobs.airport_month_airline_traffic, traffic.AIRPORT_MONTH_AIRLINE_TRAFFIC_SQL),
     "monthly_flights_year_over_year": (jobs.monthly_flights_year_over_year,
