@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeromov.functions import measures as M
 from aeromov.functions.formatting import shortest_decimal, sum0_double
 from aeromov.operators.scopes import located_airports
 
@@ -47,8 +48,8 @@ def airport_overview(recent: DataFrame, directory: DataFrame, first: DataFrame)
         recent.where(F.col("airport").isNotNull())
         .groupBy("airport")
         .agg(
-            F.count(F.lit(1)).alias("flights"),
-            sum0_double("pax").alias("total_pax"),
+            M.flights(recent).alias("flights"),
+            M.pax_total(recent).alias("total_pax"),
             F.count_distinct("airline").alias("airlines"),
         )
         .withColumnRenamed("airport", "code")

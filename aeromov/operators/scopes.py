@@ -160,7 +160,7 @@ RECENT_FLIGHTS_SQL = f"SELECT {MOVEMENT_COLUMNS_SQL} FROM R"
 FLIGHTS_IN_DATE_RANGE_SQL = f"SELECT {MOVEMENT_COLUMNS_SQL} FROM M WHERE flight_date IS NOT NULL"
 AIRPORT_FLIGHTS_SQL = (
     f"SELECT {MOVEMENT_COLUMNS_SQL} FROM R WHERE airport = "
-    "(SELECT code FROM D WHERE code IS NOT NULL ORDER BY source_order LIMIT 1)"
+    "(SELECT local FROM airport_directory WHERE local IS NOT NULL ORDER BY row_no LIMIT 1)"
 )
 GENERAL_FILTER_SQL = f"SELECT {MOVEMENT_COLUMNS_SQL} FROM M WHERE flight_date IS NOT NULL"
 AIRLINE_FILTER_SQL = f"SELECT {MOVEMENT_COLUMNS_SQL} FROM M WHERE dataset = '2024'"

@@ -2,7 +2,9 @@
 
 All are exact, plain ``groupBy`` aggregates: each map task pre-aggregates its
 rows (partial aggregation) before the shuffle, so a hot airport, airline or
-report costs one row per task and key, never a whole group in one task.
+report costs one row per task and key, never a whole group in one task. The
+page aggregates read either movements or the daily grain (see
+``functions.measures``), so a refresh can roll them all up from one pass.
 Grouping keys compare text exactly: case, padding and accents make different
 values. Null keys are dropped where a breakdown shows named groups only.
 
@@ -16,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeromov.functions import measures as M
 from aeromov.functions.formatting import count_where, month_label, month_start, round2, sum0, sum0_double
 
 LANDING = "Aterrizaje"
@@ -32,7 +35,7 @@ def flights_by_airline(movements: DataFrame) -> DataFrame:
     """Movements per non-null airline, most frequent first, ties by name."""
     return (
         movements.where(F.col("airline").isNotNull())
-        .groupBy("airline").agg(_flights())
+        .groupBy("airline").agg(M.flights(movements).alias("flights"))
         .orderBy(F.desc("flights"), F.asc("airline"))
     )
 
@@ -46,7 +49,7 @@ def year_airline_flights(movements: DataFrame) -> DataFrame:
     """Movements per (dataset, airline) for each report as a file, most frequent first within a report."""
     return (
         movements.where(F.col("airline").isNotNull())
-        .groupBy("dataset", "airline").agg(_flights())
+        .groupBy("dataset", "airline").agg(M.flights(movements).alias("flights"))
         .orderBy("dataset", F.desc("flights"), F.asc("airline"))
     )
 
@@ -60,7 +63,7 @@ def airport_airlines(recent: DataFrame) -> DataFrame:
     """Movements per (reporting airport, airline), both non-null, in name order within an airport."""
     return (
         recent.where(F.col("airport").isNotNull() & F.col("airline").isNotNull())
-        .groupBy("airport", "airline").agg(_flights())
+        .groupBy("airport", "airline").agg(M.flights(recent).alias("flights"))
         .orderBy("airport", "airline")
     )
 
@@ -75,7 +78,7 @@ def movement_distribution(movements: DataFrame) -> DataFrame:
     """Movements per non-null movement type (exact text), most frequent first."""
     return (
         movements.where(F.col("movement_type").isNotNull())
-        .groupBy("movement_type").agg(_flights())
+        .groupBy("movement_type").agg(M.flights(movements).alias("flights"))
         .orderBy(F.desc("flights"), F.asc("movement_type"))
     )
 
@@ -105,7 +108,7 @@ FROM M WHERE movement_type IS NOT NULL GROUP BY movement_type
 
 def pax_by_airline(recent: DataFrame) -> DataFrame:
     """Total PAX per non-null airline (0 for an airline that never reports PAX)."""
-    return recent.where(F.col("airline").isNotNull()).groupBy("airline").agg(sum0_double("pax").alias("total_pax"))
+    return recent.where(F.col("airline").isNotNull()).groupBy("airline").agg(M.pax_total(recent).alias("total_pax"))
 
 
 PAX_BY_AIRLINE_SQL = """
@@ -117,7 +120,7 @@ def pax_by_airline_movement(movements: DataFrame) -> DataFrame:
     """Total PAX per (airline, movement type), both non-null."""
     return (
         movements.where(F.col("airline").isNotNull() & F.col("movement_type").isNotNull())
-        .groupBy("airline", "movement_type").agg(sum0_double("pax").alias("total_pax"))
+        .groupBy("airline", "movement_type").agg(M.pax_total(movements).alias("total_pax"))
     )
 
 
@@ -161,7 +164,7 @@ def flights_by_month(movements: DataFrame) -> DataFrame:
     """Movements per ``yyyy-MM`` month over all reports; undated rows are left out."""
     return (
         movements.where(F.col("flight_date").isNotNull())
-        .groupBy(month_label("flight_date").alias("month")).agg(_flights())
+        .groupBy(month_label("flight_date").alias("month")).agg(M.flights(movements).alias("flights"))
         .orderBy("month")
     )
 
@@ -174,7 +177,9 @@ WHERE flight_date IS NOT NULL GROUP BY 1
 
 def airline_flights_by_month(selection: DataFrame) -> DataFrame:
     """Movements per month label for one airline selection; undated rows form a null-month group."""
-    return selection.groupBy(month_label("flight_date").alias("month")).agg(_flights()).orderBy("month")
+    return selection.groupBy(month_label("flight_date").alias("month")).agg(
+        M.flights(selection).alias("flights")
+    ).orderBy("month")
 
 
 AIRLINE_FLIGHTS_BY_MONTH_SQL = """
@@ -186,7 +191,7 @@ def airport_flights_by_month(recent: DataFrame) -> DataFrame:
     """Movements per (reporting airport, first day of month), non-null airport."""
     return (
         recent.where(F.col("airport").isNotNull())
-        .groupBy("airport", month_start("flight_date").alias("month")).agg(_flights())
+        .groupBy("airport", month_start("flight_date").alias("month")).agg(M.flights(recent).alias("flights"))
     )
 
 
@@ -200,7 +205,7 @@ def flights_by_month_number(movements: DataFrame) -> DataFrame:
     """Movements per (dataset, month number 1-12), whatever the year; undated rows left out."""
     return (
         movements.where(F.col("flight_date").isNotNull())
-        .groupBy("dataset", F.month("flight_date").alias("month")).agg(_flights())
+        .groupBy("dataset", F.month("flight_date").alias("month")).agg(M.flights(movements).alias("flights"))
         .orderBy("dataset", "month")
     )
 
@@ -213,7 +218,7 @@ WHERE flight_date IS NOT NULL GROUP BY 1, 2
 
 def pax_by_month(recent: DataFrame) -> DataFrame:
     """Total PAX per month (first day of the month)."""
-    return recent.groupBy(month_start("flight_date").alias("month")).agg(sum0_double("pax").alias("total_pax"))
+    return recent.groupBy(month_start("flight_date").alias("month")).agg(M.pax_total(recent).alias("total_pax"))
 
 
 PAX_BY_MONTH_SQL = """
@@ -225,7 +230,7 @@ def avg_pax_by_day_airline(recent: DataFrame) -> DataFrame:
     """Unrounded mean PAX per (day, non-null airline); null when the group has no PAX."""
     return (
         recent.where(F.col("airline").isNotNull())
-        .groupBy("flight_date", "airline").agg(F.avg("pax").alias("avg_pax"))
+        .groupBy("flight_date", "airline").agg(M.pax_mean(recent).alias("avg_pax"))
     )
 
 
@@ -238,7 +243,7 @@ def passengers_by_day(selection: DataFrame) -> DataFrame:
     """Total Pasajeros per day of an airline selection; undated rows left out."""
     return (
         selection.where(F.col("flight_date").isNotNull())
-        .groupBy("flight_date").agg(sum0("passengers").alias("total_passengers"))
+        .groupBy("flight_date").agg(M.passengers_total(selection).alias("total_passengers"))
     )
 
 
@@ -254,11 +259,11 @@ def daily_airport_traffic(recent: DataFrame) -> DataFrame:
         recent.where(F.col("airport").isNotNull())
         .groupBy("airport", "flight_date")
         .agg(
-            _flights(),
-            count_where(F.col("movement_type") == LANDING).alias("landings"),
-            count_where(F.col("movement_type") == TAKEOFF).alias("takeoffs"),
-            sum0_double("pax").alias("total_pax"),
-            sum0("passengers").alias("total_passengers"),
+            M.flights(recent).alias("flights"),
+            M.flights_where(recent, F.col("movement_type") == LANDING).alias("landings"),
+            M.flights_where(recent, F.col("movement_type") == TAKEOFF).alias("takeoffs"),
+            M.pax_total(recent).alias("total_pax"),
+            M.passengers_total(recent).alias("total_passengers"),
         )
     )
 
@@ -278,7 +283,8 @@ def airline_month_traffic(recent: DataFrame) -> DataFrame:
     return (
         recent.where(F.col("airline").isNotNull())
         .groupBy("airline", month_label("flight_date").alias("month"))
-        .agg(_flights(), sum0_double("pax").alias("total_pax"), sum0("passengers").alias("total_passengers"))
+        .agg(M.flights(recent).alias("flights"), M.pax_total(recent).alias("total_pax"),
+             M.passengers_total(recent).alias("total_passengers"))
     )
 
 
@@ -292,7 +298,7 @@ FROM R WHERE airline IS NOT NULL GROUP BY 1, 2
 def airport_month_airline_traffic(recent: DataFrame) -> DataFrame:
     """The (airport, month, airline) cube of movements and PAX; null keys form their own groups."""
     return recent.groupBy("airport", month_start("flight_date").alias("month"), "airline").agg(
-        _flights(), sum0_double("pax").alias("total_pax")
+        M.flights(recent).alias("flights"), M.pax_total(recent).alias("total_pax")
     )
 
 
@@ -519,9 +525,9 @@ SELECT 'recent', min(flight_date), max(flight_date) FROM R
 def general_kpis(movements: DataFrame, directory: DataFrame) -> DataFrame:
     """Headline figures: dated movements, PAX total and rounded mean, directory codes, date span."""
     kpis = movements.agg(
-        F.count("flight_date").alias("flights"),
-        sum0_double("pax").alias("total_pax"),
-        round2(F.avg("pax")).alias("avg_pax"),
+        M.flights_where(movements, F.col("flight_date").isNotNull()).alias("flights"),
+        M.pax_total(movements).alias("total_pax"),
+        round2(M.pax_mean(movements)).alias("avg_pax"),
         F.min("flight_date").alias("min_date"),
         F.max("flight_date").alias("max_date"),
     )
@@ -542,9 +548,9 @@ SELECT (SELECT count(flight_date) FROM M) AS flights,
 def airline_kpis(selection: DataFrame) -> DataFrame:
     """Flights, Pasajeros total and rounded mean Pasajeros per flight of an airline selection."""
     return selection.agg(
-        F.count(F.lit(1)).alias("flights"),
-        sum0("passengers").alias("total_passengers"),
-        round2(F.avg("passengers")).alias("avg_passengers"),
+        M.flights(selection).alias("flights"),
+        M.passengers_total(selection).alias("total_passengers"),
+        round2(M.passengers_mean(selection)).alias("avg_passengers"),
     )
 
 
@@ -561,9 +567,9 @@ def airline_overview(movements: DataFrame, dataset: str = "2024") -> DataFrame:
         movements.where(F.col("dataset") == dataset)
         .groupBy("airline")
         .agg(
-            _flights(),
-            sum0("passengers").alias("total_passengers"),
-            round2(F.avg("passengers")).alias("avg_passengers"),
+            M.flights(movements).alias("flights"),
+            M.passengers_total(movements).alias("total_passengers"),
+            round2(M.passengers_mean(movements)).alias("avg_passengers"),
         )
     )
 
@@ -578,10 +584,10 @@ FROM M WHERE dataset = '2024' GROUP BY airline
 def year_overview(movements: DataFrame, report_files: DataFrame) -> DataFrame:
     """Per report dataset (every dataset delivered, also with no loaded rows): flights, Pasajeros, landings, take-offs."""
     per_dataset = movements.groupBy("dataset").agg(
-        _flights(),
-        sum0("passengers").alias("total_passengers"),
-        count_where(F.col("movement_type") == LANDING).alias("landings"),
-        count_where(F.col("movement_type") == TAKEOFF).alias("takeoffs"),
+        M.flights(movements).alias("flights"),
+        M.passengers_total(movements).alias("total_passengers"),
+        M.flights_where(movements, F.col("movement_type") == LANDING).alias("landings"),
+        M.flights_where(movements, F.col("movement_type") == TAKEOFF).alias("takeoffs"),
     )
     datasets = report_files.select("dataset").distinct()
     zero = F.lit(0).cast("bigint")
@@ -608,7 +614,7 @@ def passenger_kpis(recent: DataFrame) -> DataFrame:
     """PAX total and unrounded mean of the recent scope, as numbers and as display texts."""
     from aeromov.functions.formatting import format_total, format_two_decimals
 
-    kpis = recent.agg(sum0_double("pax").alias("total_pax"), F.avg("pax").alias("avg_pax"))
+    kpis = recent.agg(M.pax_total(recent).alias("total_pax"), M.pax_mean(recent).alias("avg_pax"))
     return kpis.select(
         "total_pax", "avg_pax",
         format_total("total_pax").alias("total_text"),

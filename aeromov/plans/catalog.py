@@ -15,10 +15,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromov.functions.joins import broadcast_if_small
+from aeromov.operators.grain import movement_grain
 from aeromov.operators.scopes import RECENT_FLOOR, recent_flights
 from aeromov.sources import directory as directory_source
 from aeromov.sources import reports
@@ -36,11 +38,12 @@ class Catalog:
     def __init__(self, raw: RawTables, floor: str = RECENT_FLOOR,
                  broadcast_rows: int = reports.DEFAULT_FILE_BROADCAST_ROWS,
                  movements: DataFrame | None = None, directory: DataFrame | None = None,
-                 discover_extras: bool = False):
+                 discover_extras: bool = False, use_grain: bool = False):
         self.raw = raw
         self.floor = floor
         self.broadcast_rows = broadcast_rows
         self.discover_extras = discover_extras
+        self.use_grain = use_grain
         self._movements = movements
         self._directory = directory
 
@@ -97,6 +100,21 @@ class Catalog:
         """R: movements dated on or after the floor date."""
         return recent_flights(self.movements, self.floor)
 
+    @cached_property
+    def grain(self) -> DataFrame:
+        """The daily movement grain, kept (memory, then disk) for the roll-ups that share it."""
+        return movement_grain(self.movements).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @property
+    def traffic(self) -> DataFrame:
+        """Input of the page aggregates: the grain when rolling up, else the movements."""
+        return self.grain if self.use_grain else self.movements
+
+    @property
+    def recent_traffic(self) -> DataFrame:
+        """The page aggregates' input restricted to the recent scope."""
+        return recent_flights(self.grain, self.floor) if self.use_grain else self.recent
+
     # --- directory ---------------------------------------------------------
     @cached_property
     def directory(self) -> DataFrame:
@@ -118,5 +136,6 @@ class Catalog:
 
     @cached_property
     def first_code(self) -> DataFrame:
-        """One row: the code of the first directory row that has one (the pages' first option)."""
-        return self.directory.where(F.col("code").isNotNull()).orderBy("source_order").limit(1).select("code")
+        """One row: the raw code of the first directory row that has one (the pages' first option)."""
+        raw = self.raw.airport_directory
+        return raw.where(F.col("local").isNotNull()).orderBy("row_no").limit(1).select(F.col("local").alias("code"))

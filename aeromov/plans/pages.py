@@ -5,6 +5,9 @@ its tables by name, headline table first. On the General, Year and Passengers
 pages the user's row filters change only the detail table; the headline
 figures and charts are computed before them. On the Airline and Airport pages
 the selection comes first and feeds every table.
+
+Aggregates read ``catalog.traffic`` (the daily grain when the catalog rolls
+up, else the movements); detail tables and route rankings read movements.
 """
 
 from __future__ import annotations
@@ -16,35 +19,35 @@ from aeromov.plans.catalog import Catalog
 
 
 def general_page(c: Catalog, start=None, end=None, airport=None, airline=None, movement_type=None) -> dict[str, DataFrame]:
-    m = c.movements
+    t = c.traffic
     return {
-        "general_overview": traffic.general_kpis(m, c.directory),
-        "flights_by_month": traffic.flights_by_month(m),
-        "flights_by_airline": traffic.flights_by_airline(m),
-        "airline_movement_ranking": traffic.airline_movement_ranking(traffic.pax_by_airline_movement(m)),
-        "movement_share": traffic.movement_share(traffic.movement_distribution(m)),
-        "general_filter": scopes.general_filter(m, start, end, airport, airline, movement_type),
+        "general_overview": traffic.general_kpis(t, c.directory),
+        "flights_by_month": traffic.flights_by_month(t),
+        "flights_by_airline": traffic.flights_by_airline(t),
+        "airline_movement_ranking": traffic.airline_movement_ranking(traffic.pax_by_airline_movement(t)),
+        "movement_share": traffic.movement_share(traffic.movement_distribution(t)),
+        "general_filter": scopes.general_filter(c.movements, start, end, airport, airline, movement_type),
     }
 
 
 def year_page(c: Catalog, y=scopes.YEAR_PAGE_DATASET, airlines=(), airports_=()) -> dict[str, DataFrame]:
-    m = c.movements
+    t = c.traffic
     return {
-        "year_overview": traffic.year_overview(m, c.raw.report_files),
-        "flights_by_month_number": traffic.flights_by_month_number(m),
-        "year_airline_flights": traffic.year_airline_flights(m),
-        "year_filter": scopes.year_filter(m, y, airlines, airports_),
+        "year_overview": traffic.year_overview(t, c.raw.report_files),
+        "flights_by_month_number": traffic.flights_by_month_number(t),
+        "year_airline_flights": traffic.year_airline_flights(t),
+        "year_filter": scopes.year_filter(c.movements, y, airlines, airports_),
     }
 
 
 def airline_page(c: Catalog, airlines=None) -> dict[str, DataFrame]:
-    m = c.movements
-    selection = scopes.airline_filter(m, airlines)
+    t = c.traffic
+    selection = scopes.airline_filter(t, airlines)
     return {
-        "airline_overview": traffic.airline_overview(m),
+        "airline_overview": traffic.airline_overview(t),
         "airline_flights_by_month": traffic.airline_flights_by_month(selection),
         "passengers_by_day": traffic.passengers_by_day(selection),
-        "flight_detail": scopes.flight_detail(m),
+        "flight_detail": scopes.flight_detail(c.movements),
     }
 
 
@@ -52,10 +55,11 @@ def airport_page(c: Catalog, code=None, k: int = routes.DEFAULT_K) -> dict[str,
     r = c.recent
     top = routes.top_routes(r, k)
     destinations = routes.route_destinations(top, c.first_airports)
+    rt = c.recent_traffic
     return {
-        "airport_overview": airports.airport_overview(r, c.directory, c.first_airports),
-        "airport_flights_by_month": traffic.airport_flights_by_month(r),
-        "airport_airlines": traffic.airport_airlines(r),
+        "airport_overview": airports.airport_overview(rt, c.directory, c.first_airports),
+        "airport_flights_by_month": traffic.airport_flights_by_month(rt),
+        "airport_airlines": traffic.airport_airlines(rt),
         "route_destinations": destinations,
         "route_markers": routes.route_markers(r, c.first_airports, destinations),
         "airport_flights": scopes.airport_flights(r, code, c.first_code),
@@ -63,13 +67,13 @@ def airport_page(c: Catalog, code=None, k: int = routes.DEFAULT_K) -> dict[str,
 
 
 def passenger_page(c: Catalog, airlines=None, start=None, end=None) -> dict[str, DataFrame]:
-    r = c.recent
+    rt = c.recent_traffic
     return {
-        "passenger_overview": traffic.passenger_kpis(r),
-        "pax_by_month": traffic.pax_by_month(r),
-        "pax_by_airline": traffic.pax_by_airline(r),
-        "avg_pax_by_day_airline": traffic.avg_pax_by_day_airline(r),
-        "passenger_filter": scopes.passenger_filter(r, airlines, start, end),
+        "passenger_overview": traffic.passenger_kpis(rt),
+        "pax_by_month": traffic.pax_by_month(rt),
+        "pax_by_airline": traffic.pax_by_airline(rt),
+        "avg_pax_by_day_airline": traffic.avg_pax_by_day_airline(rt),
+        "passenger_filter": scopes.passenger_filter(c.recent, airlines, start, end),
     }
 
 

@@ -4,7 +4,9 @@ The run validates the delivered files, writes the load status, conforms the
 movements (partitioned by dataset) and the directory, then reads those
 written tables back so that every page table starts from Parquet instead of
 re-parsing raw lines: the written tables cut the lineage and are shared by
-all page tables. The conformed tables are committed first (the page tables
+all page tables. Page aggregates roll up from one daily grain of the
+movements instead of each scanning them. The conformed tables are committed
+first (the page tables
 read them); the page tables of the run are committed together at the end, so
 readers switch to a consistent set at once (see ``tables``). A report file
 that fails validation only loses its own rows; the run goes on.
@@ -51,10 +53,14 @@ def refresh_all_reports(spark: SparkSession, base_dir: str, out_dir: str | None
         *raw_catalog.movements.columns
     )
     directory = spark.read.parquet(directory_path)
-    catalog = Catalog(raw_catalog.raw, movements=movements, directory=directory)
-
-    for page in pages.ALL_PAGES:
-        for name, df in page(catalog).items():
-            put(name, df)
+    # Page aggregates roll up from the daily grain, computed once from the
+    # written movements; detail tables are filtered copies of the movements.
+    catalog = Catalog(raw_catalog.raw, movements=movements, directory=directory, use_grain=True)
+    try:
+        for page in pages.ALL_PAGES:
+            for name, df in page(catalog).items():
+                put(name, df)
+    finally:
+        catalog.grain.unpersist()
     tables.commit(spark, root, run_id, written[committed:])
     return spark.createDataFrame([(name, rows) for name, _, rows in written], RESULT_SCHEMA)

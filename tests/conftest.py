@@ -1,4 +1,3 @@
-import math
 import os
 import sys
 from pathlib import Path
@@ -23,21 +22,3 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
-
-
-def normalize(value):
-    """Comparable form of a result value: floats rounded, NaN as None, sequences as tuples."""
-    if value is None:
-        return None
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
-    if hasattr(value, "tolist"):
-        value = value.tolist()
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    return value
-
-
-def rows_of(df):
-    cols = df.columns
-    return sorted((tuple(normalize(r[c]) for c in cols) for r in df.collect()), key=repr)

@@ -11,7 +11,7 @@ from aeromov.operators import airports, options, quality, routes, scopes, traffi
 from aeromov.plans import jobs
 from aeromov.sources import directory, reference_statement, reports
 
-from conftest import normalize, rows_of
+from result_rows import normalize, rows_of
 
 CASES = {
     "load_status": (jobs.load_status, reports.LOAD_STATUS_SQL),

@@ -9,7 +9,7 @@ from aeromov.plans import incremental, tables
 from aeromov.sources import reports
 from aeromov.streaming import ingest
 
-from conftest import rows_of
+from result_rows import rows_of
 
 HEADER = "Fecha UTC;Hora UTC;Tipo de Movimiento;Aeropuerto;Origen/Destino;Aerolinea Nombre;Aeronave;Pasajeros;PAX"
 FILES_SCHEMA = "file_id bigint, source string, dataset string, file_name string, delivered_at timestamp, header string"
