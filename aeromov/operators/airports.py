@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromov.functions import measures as M
-from aeromov.functions.formatting import shortest_decimal, sum0_double
+from aeromov.functions.formatting import shortest_decimal
 from aeromov.operators.scopes import located_airports
 
 

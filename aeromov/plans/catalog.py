@@ -63,11 +63,14 @@ class Catalog:
 
     @cached_property
     def file_status(self) -> DataFrame:
+        """One row per delivered file: layout, current flag and status (shared by every use)."""
         return reports.file_status(self.raw.report_files, self.raw.report_lines)
 
     @cached_property
     def load_status(self) -> DataFrame:
-        return reports.load_status(self.raw.report_files, self.raw.report_lines)
+        return self.file_status.select(
+            "file_id", "source", "dataset", "file_name", "current", "status", "reason", "n_rows"
+        )
 
     @cached_property
     def extras(self) -> list[str]:
@@ -84,7 +87,7 @@ class Catalog:
             return self._movements
         return reports.conform_reports(
             self.raw.report_files, self.raw.report_lines, extras=self.extras, broadcast_rows=self.broadcast_rows,
-            file_count=self.file_count,
+            file_count=self.file_count, status=self.file_status,
         )
 
     @cached_property
@@ -92,7 +95,7 @@ class Catalog:
         """M with the raw date, PAX and Pasajeros texts kept (for quarantine lists)."""
         return reports.conform_reports(
             self.raw.report_files, self.raw.report_lines, extras=[], broadcast_rows=self.broadcast_rows,
-            keep_raw=True, file_count=self.file_count,
+            keep_raw=True, file_count=self.file_count, status=self.file_status,
         )
 
     @cached_property

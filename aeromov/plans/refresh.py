@@ -14,6 +14,7 @@ that fails validation only loses its own rows; the run goes on.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,8 +44,14 @@ def refresh_all_reports(spark: SparkSession, base_dir: str, out_dir: str | None
         written.append((name, path, rows))
         return path
 
-    put("load_status", raw_catalog.load_status)
-    movements_path = put("conform_reports", raw_catalog.movements, partition_by=["dataset"])
+    # The per-file status (one row per delivered file) feeds both the load
+    # status and the conformance; keeping it saves a second pass over the lines.
+    status = raw_catalog.file_status.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        put("load_status", raw_catalog.load_status)
+        movements_path = put("conform_reports", raw_catalog.movements, partition_by=["dataset"])
+    finally:
+        status.unpersist()
     directory_path = put("conform_airport_directory", raw_catalog.directory)
     tables.commit(spark, root, run_id, written)
     committed = len(written)

@@ -207,8 +207,8 @@ def conform_lines(lines: DataFrame, files: DataFrame, extras, keep_raw: bool = F
     return typed.select(*columns)
 
 
-def _loadable_files(report_files, report_lines, extras) -> DataFrame:
-    status = file_status(report_files, report_lines)
+def _loadable_files(report_files, report_lines, extras, status: DataFrame | None = None) -> DataFrame:
+    status = file_status(report_files, report_lines) if status is None else status
     names = F.col("names")
     return status.where(F.col("current") & (F.col("status") == STATUS_OK)).select(
         "file_id", "source", "dataset",
@@ -224,6 +224,7 @@ def conform_reports(
     broadcast_rows: int = DEFAULT_FILE_BROADCAST_ROWS,
     keep_raw: bool = False,
     file_count: int | None = None,
+    status: DataFrame | None = None,
 ) -> DataFrame:
     """The conformed movement table: one typed row per non-empty line of each current, loadable file.
 
@@ -232,12 +233,14 @@ def conform_reports(
     aircraft, passengers, pax, then the pass-through extras: the known ones by
     default, or ``extras="discover"`` to also keep any other header column
     found in the current files (one small job on the per-file table).
+    ``status`` is the per-file status table when the caller already has it
+    (for example persisted to share it with the load status).
     """
     if extras is None:
         extras = list(KNOWN_EXTRAS)
     elif extras == "discover":
         extras = extra_columns(report_files)
-    files = _loadable_files(report_files, report_lines, extras)
+    files = _loadable_files(report_files, report_lines, extras, status)
     # one row per loadable file at most, so the delivered-file count bounds it
     files = broadcast_if_small(files, broadcast_rows, rows=report_files.count() if file_count is None else file_count)
     return conform_lines(report_lines, files, extras, keep_raw=keep_raw)
