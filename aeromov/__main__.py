@@ -1,6 +1,7 @@
 """Command-line entry: run one analysis, the full refresh, a merge run or the stream ingest.
 
     python -m aeromov list
+    python -m aeromov import /incoming/reports /incoming/aeropuertos.csv /data/deliveries
     python -m aeromov query top_routes /data/deliveries --out /shared/out/top_routes
     python -m aeromov refresh /data/deliveries /shared/aeromov-tables
     python -m aeromov merge /data/deliveries /shared/store --run-size 50
@@ -19,7 +20,8 @@ from pyspark.sql import SparkSession
 
 from aeromov.plans import incremental, jobs, refresh
 from aeromov.session import RECOMMENDED_CONF, local_session
-from aeromov.sources.raw import RawTables
+from aeromov.sources import files
+from aeromov.sources.raw import RawTables, table_path
 from aeromov.streaming import ingest
 
 
@@ -44,6 +46,10 @@ def main(argv=None) -> None:
     parser.add_argument("--local", action="store_true", help="start a local session")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the analyses")
+    imp = sub.add_parser("import", help="read a folder of delivered files into the three raw tables")
+    imp.add_argument("reports_root")
+    imp.add_argument("airport_file")
+    imp.add_argument("out")
     q = sub.add_parser("query", help="run one analysis")
     q.add_argument("name")
     q.add_argument("folder")
@@ -68,7 +74,12 @@ def main(argv=None) -> None:
             print(f"{name:32s} {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return
     spark = _session(args.local)
-    if args.command == "query":
+    if args.command == "import":
+        raw = files.read_delivery_folder(spark, args.reports_root, args.airport_file)
+        for name, df in (("report_files", raw.report_files), ("report_lines", raw.report_lines),
+                         ("airport_directory", raw.airport_directory)):
+            df.write.mode("overwrite").parquet(table_path(args.out, name))
+    elif args.command == "query":
         df = analyses[args.name](spark, args.folder)
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
