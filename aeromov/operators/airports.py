@@ -119,6 +119,18 @@ def _or_dash(c):
     return F.coalesce(c, F.lit("-"))
 
 
+# Display defaults of the directory's attributes: a missing unit of elevation
+# reads as metres, any other missing attribute as a dash.
+DEFAULT_ELEVATION_UNIT = "Metros"
+DASHED_ATTRIBUTES = ("icao", "kind", "province", "usage")
+
+
+def airport_defaults(directory: DataFrame) -> DataFrame:
+    """Directory rows with display defaults: '-' for a missing ICAO code, type, province
+    or use, and 'Metros' for a missing elevation unit."""
+    return directory.fillna("-", list(DASHED_ATTRIBUTES)).fillna(DEFAULT_ELEVATION_UNIT, ["elevation_unit"])
+
+
 def airport_map_layer(directory: DataFrame) -> DataFrame:
     """One labelled marker per located directory row, with its title and six-line pop-up text.
 
@@ -126,18 +138,19 @@ def airport_map_layer(directory: DataFrame) -> DataFrame:
     prints 'Metros', and a missing name, code, IATA code or elevation prints '-'.
     """
     located = located_airports(directory)
+    shown = airport_defaults(located)
     name, code = _or_dash(F.col("name")), _or_dash(F.col("code"))
     elevation = _or_dash(shortest_decimal("elevation"))
     description = F.concat_ws(
         "\n",
         F.concat(name, F.lit(" ("), _or_dash(F.col("iata")), F.lit(")")),
-        F.concat(F.lit("OACI: "), _or_dash(F.col("icao"))),
-        F.concat(F.lit("Tipo: "), _or_dash(F.col("kind"))),
-        F.concat(F.lit("Elevación: "), elevation, F.lit(" "), F.coalesce(F.col("elevation_unit"), F.lit("Metros"))),
-        F.concat(F.lit("Provincia: "), _or_dash(F.col("province"))),
-        F.concat(F.lit("Uso: "), _or_dash(F.col("usage"))),
+        F.concat(F.lit("OACI: "), F.col("icao")),
+        F.concat(F.lit("Tipo: "), F.col("kind")),
+        F.concat(F.lit("Elevación: "), elevation, F.lit(" "), F.col("elevation_unit")),
+        F.concat(F.lit("Provincia: "), F.col("province")),
+        F.concat(F.lit("Uso: "), F.col("usage")),
     )
-    return located.select(
+    return shown.select(
         "source_order", "code", "name", "lat", "lon",
         F.concat(name, F.lit(" ("), code, F.lit(")")).alias("title"),
         description.alias("description"),

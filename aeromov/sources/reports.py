@@ -15,6 +15,8 @@ file's partition).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -246,6 +248,17 @@ def conform_reports(
     return conform_lines(report_lines, files, extras, keep_raw=keep_raw)
 
 
+def union_reports(tables) -> DataFrame:
+    """Stack tables by column name (UNION ALL); a column missing from a table is null there.
+
+    For callers that hold one conformed or raw table per report year.
+    """
+    tables = list(tables)
+    if not tables:
+        raise ValueError("no tables to union")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def report_header_map(report_files: DataFrame) -> DataFrame:
     """Each header field of each delivered file, its normalized name and the column it feeds.
 

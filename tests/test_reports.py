@@ -124,3 +124,26 @@ def test_directory_conformance_and_first_row(spark):
     assert got[2]["lat"] == -31.25 and got[2]["lon"] == -64.25 and got[2]["elevation"] == 490.0
     first = {r["code"]: r["source_order"] for r in first_airport_per_code(d).collect()}
     assert first == {"AAA": 1, "BBB": 2}
+
+
+def test_union_reports_aligns_columns_by_name(spark):
+    a = spark.createDataFrame([("2019", "AAA", 1)], "dataset string, airport string, n int")
+    b = spark.createDataFrame([(2, "BBB", "2020", "x")], "n int, airport string, dataset string, extra string")
+    got = reports.union_reports([a, b])
+    assert got.columns == ["dataset", "airport", "n", "extra"]
+    assert sorted(tuple(r) for r in got.collect()) == [("2019", "AAA", 1, None), ("2020", "BBB", 2, "x")]
+    with pytest.raises(ValueError):
+        reports.union_reports([])
+
+
+def test_airport_defaults_fill_display_values(spark):
+    from aeromov.operators.airports import airport_defaults
+    from aeromov.sources.directory import DIRECTORY_COLUMNS
+
+    schema = ", ".join(f"{c} {'bigint' if c == 'source_order' else 'double' if c in ('elevation', 'lat', 'lon') else 'string'}"
+                       for c in DIRECTORY_COLUMNS)
+    row = (1, "AAA", None, None, None, None, 6.0, None, None, None, -34.5, -58.5)
+    got = airport_defaults(spark.createDataFrame([row], schema)).collect()[0]
+    assert (got["icao"], got["kind"], got["province"], got["usage"], got["elevation_unit"]) == (
+        "-", "-", "-", "-", "Metros")
+    assert got["name"] is None and got["iata"] is None
