@@ -13,13 +13,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that matter for these jobs at any scale: adaptive execution
-# (coalesces small shuffle partitions and splits skewed ones at run time) and a
-# fixed session time zone so date functions never depend on the host.
+# (coalesces small shuffle partitions and splits skewed ones at run time), a
+# fixed session time zone so date functions never depend on the host, and a
+# generated-method size limit the JVM still compiles (larger whole-stage
+# methods would run interpreted; the line parsing generates large ones).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
