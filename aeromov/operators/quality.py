@@ -197,16 +197,32 @@ FROM (
 """
 
 
-def fold_name(value):
-    """Comparison form of a name: NFC, trimmed, white space collapsed, full Unicode case folding."""
-    if value is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", value).split()).casefold()
+def _name_folder():
+    # Built inside a function so that Spark ships the function's code to the
+    # Python workers instead of a reference to this module, which workers
+    # need not be able to import.
+    def fold(value):
+        """Comparison form of a name: NFC, trimmed, white space collapsed, full Unicode case folding."""
+        if value is None:
+            return None
+        return " ".join(unicodedata.normalize("NFC", value).split()).casefold()
 
+    return fold
 
-@F.pandas_udf(T.StringType())
-def _fold_names(values: pd.Series) -> pd.Series:
-    return values.map(fold_name)
+
+fold_name = _name_folder()
+
+
+def _fold_names_udf():
+    fold = fold_name
+
+    def fold_names(values: pd.Series) -> pd.Series:
+        return values.map(fold)
+
+    return F.pandas_udf(fold_names, T.StringType())
+
+
+_fold_names = _fold_names_udf()
 
 
 def airline_name_variants(movements: DataFrame) -> DataFrame:
