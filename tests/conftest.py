@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
     session = local_session(cores="4", shuffle_partitions=4, app_name="aeromov-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
