@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aeromov.llm.textbatch import blocks, per_batch
+from aeromov.llm.textbatch import blocks, per_batch, schema_with
 
 OTHER, LETTER, NUMBER, SPACE, EDGE = range(5)
 KEPT_PIECES = 400_000
@@ -141,7 +141,7 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
     """
     session = documents.sparkSession
     given = session.sparkContext.broadcast((read_ranks(ranks_path), code_point_classes()))
-    kept = [c for c in documents.columns if c not in ("token_ids", "decoded")]
+    documents = documents.select([c for c in documents.columns if c not in ("token_ids", "decoded")])
 
     def start():
         encoder = Encoder(*given.value)
@@ -157,8 +157,7 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
 
         return encode
 
-    schema = documents.select(*kept).schema.add("token_ids", "binary").add("decoded", "binary")
-    return documents.select(*kept).mapInArrow(per_batch(start), schema)
+    return documents.mapInArrow(per_batch(start), schema_with(documents, "token_ids binary, decoded binary"))
 
 
 def default_ranks_path(name: str = "byte_bpe_multi_50k.tiktoken") -> str:

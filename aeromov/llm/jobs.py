@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromov.llm import bpe, decontamination, url_filter, web_archive
+from aeromov.llm import bpe, decontamination, exact_dedup, html_text, token_counts, toxicity, url_filter, web_archive
 from aeromov.session import new_run_dir
 
 URL_RULES = [
@@ -20,12 +20,19 @@ URL_RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
+TOXIC_SCORE = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat another one's text, white space aside, and which one stays."""
+    found = exact_dedup.find_exact_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages of benchmark items, and of which items."""
     found = decontamination.find_benchmark_passages(
@@ -49,6 +56,16 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, folder, "pages"), rules)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of all documents, by a model that never saw a quarter of the labels."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    chain = toxicity.fit_toxicity(documents, _table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(documents, chain)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "toxic_spans")
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the pages into a web archive and reads its records back."""
     archive = new_run_dir(spark, "archive")
@@ -56,6 +73,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return web_archive.read_captures(spark, archive)
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens of a unigram vocabulary each document has."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(documents, token_counts.default_model_path()).select("doc_id", "n_tokens")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of each document's token ids and of the text decoded from them."""
     encoded = bpe.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), bpe.default_ranks_path())

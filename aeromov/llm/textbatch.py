@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
@@ -148,6 +150,11 @@ def grams(words: Words, size: int, short: bool = False) -> tuple[np.ndarray, np.
     return found, at
 
 
+def schema_with(documents: DataFrame, added: str) -> StructType:
+    """The schema of ``documents`` with further columns, given as ``name type, name type``."""
+    return StructType([*documents.schema.fields, *StructType.fromDDL(added).fields])
+
+
 def per_batch(make: Callable[[], Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]]):
     """A function for ``mapInArrow``: ``make`` runs once a task and gives the function for each batch."""
 
