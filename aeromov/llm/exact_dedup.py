@@ -31,19 +31,20 @@ def without_white_space(text: Column) -> Column:
     return text
 
 
-def with_places(documents: DataFrame) -> DataFrame:
-    """``documents`` with the ``file`` and ``row`` of each row's content.
+def place_columns() -> list[Column]:
+    """The ``file`` and ``row`` of each row of a table that is read from Parquet files."""
+    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
 
-    A table that isn't read straight from files is written to the shared folder first.
-    """
-    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
-    kept = [F.col(c) for c in documents.columns if c not in PLACE]
+
+def on_files(documents: DataFrame) -> DataFrame:
+    """``documents``, written to the shared folder first if it isn't read straight from files."""
     try:
-        return documents.select(*kept, *place)
+        documents.select(*place_columns())
+        return documents
     except AnalysisException:
         spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "content")
-        documents.select(*kept).write.parquet(folder)
-        return spark.read.parquet(folder).select("*", *place)
+        documents.write.parquet(folder)
+        return spark.read.parquet(folder)
 
 
 def stream_session(spark: SparkSession) -> SparkSession:
@@ -91,12 +92,9 @@ def find_exact_duplicates(documents: DataFrame, digest_bits: int = 256, files_pe
     row's ``file`` and ``row``. Null texts count as empty. Should two different
     texts have the same digest, the job fails rather than drop one of them.
     """
-    return _verdicts(with_places(documents), digest_bits, files_per_batch)
-
-
-def _verdicts(content: DataFrame, digest_bits: int = 256, files_per_batch: int = 10_000) -> DataFrame:
-    spark = content.sparkSession
+    spark = documents.sparkSession
     folder = new_run_dir(spark, "exact-duplicates")
+    content = on_files(documents).select("doc_id", "text", *place_columns())
     bare = content.select("doc_id", *PLACE, F.coalesce(F.length("text"), F.lit(0)).alias("points"), without_white_space(F.col("text")).alias("text"))
     bare.select("doc_id", *PLACE, "points", F.sha2("text", digest_bits).alias("digest")).write.parquet(f"{folder}/fingerprints")
     entries = update_index(spark, f"{folder}/fingerprints", f"{folder}/index", files_per_batch)
@@ -124,6 +122,9 @@ def _verdicts(content: DataFrame, digest_bits: int = 256, files_per_batch: int =
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` without the rows that repeat another row's text; see ``find_exact_duplicates``."""
-    content = with_places(documents)
-    dropped = _verdicts(content).where(~F.col("kept")).select(*PLACE)
-    return content.join(dropped, [*PLACE], "left_anti").select(documents.columns)
+    spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "dropped")
+    documents = on_files(documents)
+    # written out, so that Spark knows its size when it chooses the join
+    find_exact_duplicates(documents).where(~F.col("kept")).select(*PLACE).write.parquet(folder)
+    whole = documents.select(F.struct("*").alias("document"), *place_columns())
+    return whole.join(spark.read.parquet(folder), [*PLACE], "left_anti").select("document.*")

@@ -7,10 +7,10 @@ per document or page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromov.llm import bpe, decontamination, exact_dedup, html_text, token_counts, toxicity, url_filter, web_archive
+from aeromov.llm import bpe, decontamination, exact_dedup, html_text, jaccard_join, substring_dedup, token_counts, toxicity, url_filter, web_archive
 from aeromov.session import new_run_dir
 
 URL_RULES = [
@@ -56,12 +56,22 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, folder, "pages"), rules)
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """A quarter of the documents, whose labels no model is fitted to."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str) -> toxicity.Chain:
+    """A model fitted to ``documents`` and the folder's labels, without the held-out quarter."""
+    labels = _table(spark, folder, "labels")
+    return toxicity.fit_toxicity(documents, labels.where(~is_held_out(F.col("doc_id"))))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity scores of all documents, by a model that never saw a quarter of the labels."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    chain = toxicity.fit_toxicity(documents, _table(spark, folder, "labels").where(~held_out))
-    scored = toxicity.score_toxicity(documents, chain)
+    scored = toxicity.score_toxicity(documents, toxicity_model(spark, documents, folder))
+    held_out = is_held_out(F.col("doc_id"))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "toxic_spans")
 
@@ -73,6 +83,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return web_archive.read_captures(spark, archive)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word shingles."""
+    return jaccard_join.similar_groups(_table(spark, folder, "documents"), size=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that an earlier document has."""
+    left = substring_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
