@@ -31,8 +31,8 @@ CHAIN = 32  # words that one chain tags; longer texts are several chains
 class Training:
     """Bounds and thresholds of the fit."""
 
-    documents: int = 4000  # labelled documents at most, half of them toxic
-    characters: int = 8000  # of each of these documents at most
+    documents: int = 3000  # labelled documents at most, half of them toxic
+    characters: int = 4000  # of each of these documents at most
     least_documents: int = 4  # toxic documents that a toxic word or stem needs
     least_share: float = 0.015  # of the toxic documents that it needs
     lift: float = 12.0  # times as frequent in toxic documents as in clean ones
