@@ -14,6 +14,7 @@ keeps the work in proportion to a group's size and loses no link between groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from aeromov.session import new_run_dir
 SHINGLE = 5
 PERCENT = 80  # least similarity
 COMMON = 400_000  # shingles whose frequency is known to all tasks; the others count as rare
-ORDERS = (0x51ED270B9F1D6C3A, 0x2545F4914F6CDD1D, 0x6A09E667F3BCC909)
+ORDERS = (0x51ED270B9F1D6C3A, 0x2545F4914F6CDD1D)
 PIVOTS = 4
 
 
@@ -66,7 +67,7 @@ def lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 def set_keys(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     """Two 64-bit hashes of each row's set."""
     some, keys = np.flatnonzero(np.diff(bounds)), []
-    for order in ORDERS[:2]:
+    for order in ORDERS:
         key = np.zeros(len(bounds) - 1, np.uint64)
         if len(some):
             key[some] = np.add.reduceat(mixed(mixed(hashes ^ np.uint64(order))), bounds[some])
@@ -153,16 +154,17 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE, percent: int = PER
         def of_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             for first, data, offsets in blocks(batch.column("text")):
                 hashes, bounds = shingle_sets(words, data, offsets, size)
-                columns = [np.diff(bounds), *set_keys(hashes, bounds), prefixes(hashes, bounds, common.value, ORDERS[0], percent)]
+                columns = [*map(pa.array, (np.diff(bounds), *set_keys(hashes, bounds)))]
+                columns += [prefixes(hashes, bounds, common.value, order, percent) for order in ORDERS]
                 ids = batch.column("doc_id").slice(first, len(bounds) - 1)
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns[:3]), columns[3]], ["doc_id", "n", "k1", "k2", "prefix"])
+                yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "n", "k1", "k2", "prefix", "second"])
 
         return of_batch
 
-    rows = keep(documents.mapInArrow(per_batch(start_rows), "doc_id long, n long, k1 long, k2 long, prefix array<long>"), "rows")
+    rows = keep(documents.mapInArrow(per_batch(start_rows), "doc_id long, n long, k1 long, k2 long, prefix array<long>, second array<long>"), "rows")
     # texts with the same set are one class
     classes = rows.where("n > 0 and doc_id is not null").groupBy("k1", "k2").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix")
+        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "prefix", "second"))
     )
     classes = keep(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
 
@@ -178,34 +180,44 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE, percent: int = PER
                 hashes, bounds = shingle_sets(words, data, offsets, size)
                 part = batch.slice(first, len(bounds) - 1)
                 # another row with the same id may have another text
-                same = np.logical_and(*(part.column(k).to_numpy() == key for k, key in zip(("k1", "k2"), set_keys(hashes, bounds))))
-                more = [prefixes(hashes, bounds, common.value, order, percent) for order in ORDERS[1:]]
-                columns = [part.column("id"), part.column("n"), lists(hashes, np.diff(bounds)), *more]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "shingles", "second", "third"]).filter(pa.array(same))
+                same = pa.array(part.column("k1").to_numpy() == set_keys(hashes, bounds)[0])
+                columns = [part.column("id"), lists(hashes, np.diff(bounds))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "shingles"]).filter(same)
 
         return of_batch
 
-    wanted = classes.select("id", "doc_id", "n", "k1", "k2").join(met.select("id").distinct(), "id")
-    sets = documents.join(wanted, "doc_id").select("id", "n", "k1", "k2", "text").mapInArrow(
-        per_batch(start_sets), "id long, n long, shingles array<long>, second array<long>, third array<long>"
-    )
-    sets = keep(sets.dropDuplicates(["id"]), "sets")
-
-    def links(pairs: DataFrame) -> DataFrame:
-        """The pairs (``a``, ``b``) that share early shingles under the other orders too, and are similar."""
-        side = lambda name, *columns: sets.select(F.col("id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
-        passed = pairs.join(side("a", "second", "third"), "a").join(side("b", "second", "third"), "b")
-        passed = passed.where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third")).select("a", "b")
-        both = passed.join(side("a", "n", "shingles"), "a").join(side("b", "n", "shingles"), "b")
+    read_sets: list[DataFrame] = []
+
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs (``a``, ``b``) that share an early shingle under the second order too, and are similar."""
+        second = lambda side: classes.select(F.col("id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("n", "second")))
+        passed = pairs.join(second("a"), "a").join(second("b"), "b").where(F.arrays_overlap("a_second", "b_second"))
+        # after the last early shingle in common, at most the rest of the smaller set can be in common
+        early = F.array_intersect("a_second", "b_second")
+        rest = lambda side: F.col(f"{side}_n") - F.array_position(f"{side}_second", F.element_at("early", -1))
+        most = F.size("early") + F.least(rest("a"), rest("b"))
+        passed = passed.withColumn("early", early).where(most * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent)
+        passed = keep(passed.select("a", "b"), f"{name}-candidates")
+        # written out, so that Spark knows the size and moves the texts only where the candidates are many
+        ids = passed.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        for known in read_sets:
+            ids = ids.join(known.select("id"), "id", "left_anti")
+        wanted = keep(classes.select("id", "doc_id", "k1").join(ids, "id"), f"{name}-wanted")
+        texts = documents.join(wanted, "doc_id").select("id", "k1", "text")
+        # a repeated row gives its set twice, and then its links, which changes nothing
+        read_sets.append(keep(texts.mapInArrow(per_batch(start_sets), "id long, shingles array<long>"), f"{name}-sets"))
+        sets = reduce(DataFrame.union, read_sets)
+        side = lambda at: sets.select(F.col("id").alias(at), F.col("shingles").alias(f"{at}_shingles"))
+        both = passed.join(side("a"), "a").join(side("b"), "b")
         overlap = F.size(F.array_intersect("a_shingles", "b_shingles"))
-        return both.where(overlap * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent).select("a", "b")
+        return keep(both.where(overlap * (100 + percent) >= (F.size("a_shingles") + F.size("b_shingles")) * percent).select("a", "b"), name)
 
     # a pivot for every shingle, out of few for the shingles of one group
     turn = F.pmod("shingle", F.lit(PIVOTS))
     pivots = met.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("id", turn).alias("lot"), "id", "n")).alias("pivot"))
     pairs = met.join(pivots, "shingle").where((F.col("id") != F.col("pivot.id")) & _close_sizes(F.col("n"), F.col("pivot.n"), percent))
     pairs = pairs.select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
-    first_links = keep(links(pairs), "first-links")
+    first_links = links(pairs, "first-links")
     groups = connected_components(first_links, f"{folder}/first")
 
     # what is left: classes outside a shingle's largest group, against all of its other groups
@@ -220,7 +232,7 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE, percent: int = PER
         & _close_sizes(F.col("n"), F.col("out_n"), percent)
     )
     pairs = pairs.select(F.least("id", "out_id").alias("a"), F.greatest("id", "out_id").alias("b")).distinct()
-    last_links = keep(links(pairs), "last-links")
+    last_links = links(pairs, "last-links")
     if not last_links.isEmpty():
         stars = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
         groups = connected_components(stars.union(last_links), f"{folder}/last")
