@@ -6,7 +6,8 @@ of the short word runs within them) form one path, and two documents with the
 same words have the same paths there. So the corpus is compared in steps that
 each touch less data:
 
-1. anchors that occur in more than one document;
+1. anchors, and then edges on them, that more than one document may have: bitmaps of
+   fixed size with one place for many hashes let some through for nothing, but miss none;
 2. paths on these anchors: equal paths compact into one, with its first document;
 3. the edges of the distinct paths, for passages that differ beside the edge.
 
@@ -21,13 +22,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromov.llm.textbatch import WordReader, Words, blocks, grams, not_white_space, per_batch, same_bytes
+from aeromov.session import new_run_dir
 
 WINDOW = 13
-ANCHOR = 7
+ANCHOR = 6
+BITMAP_BITS = 28  # a bitmap has 2 ** 28 places, 32 MB
+PART_BITS = 16  # places of one part of the bitmap
 
 
 def edges_and_anchors(words: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,34 +59,72 @@ def _paths(edges: np.ndarray, anchors: np.ndarray, at: np.ndarray, rows: np.ndar
     return firsts, mixed
 
 
-def repeated_edges(documents: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
-    """``doc_id`` and the ``edges`` of it that also occur in a document with a smaller id."""
+def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Whether the place of each hash is marked."""
+    places = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    return (bitmap[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 == 1
+
 
-    def start_anchors():
+def shared_hashes(documents: DataFrame, window: int, anchor: int, bits: int, anchors: Broadcast | None = None) -> np.ndarray:
+    """A bitmap that marks every anchor that two documents have, and a few others.
+
+    With the ``anchors`` found before, it marks the edges on them instead.
+    """
+
+    def start():
         reader = WordReader(same_bytes(), not_white_space())
 
         def of_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            for first, data, offsets in blocks(batch.column("text")):
+            found = []
+            for _, data, offsets in blocks(batch.column("text")):
                 words = reader.read(data, offsets)
-                _, anchors, at = edges_and_anchors(words, window, anchor)
-                rows = words.rows()[at]
-                # neighbours mostly share an anchor; what still repeats within a document does no harm
-                new = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])])[: len(anchors)]
-                ids = batch.column("doc_id").take(pa.array(first + rows[new]))
-                yield pa.RecordBatch.from_arrays([pa.array(anchors[new].view(np.int64)), ids], ["anchor", "doc_id"])
+                edges, hashes, at = edges_and_anchors(words, window, anchor)
+                if anchors is not None:
+                    kept = in_bitmap(anchors.value, hashes, bits)
+                    hashes, at = edges[kept], at[kept]
+                places = (hashes >> np.uint64(64 - bits)) | (words.rows()[at].astype(np.uint64) << np.uint64(bits))
+                found.append((np.unique(places) & np.uint64(2**bits - 1)).astype(np.uint32))
+            # twice says as much as more often
+            places, counts = np.unique(np.concatenate(found), return_counts=True)
+            places = np.repeat(places, np.minimum(counts, 2))
+            parts, firsts = np.unique(places >> PART_BITS, return_index=True)
+            low = np.split((places & (2**PART_BITS - 1)).astype("<u2"), firsts[1:]) if len(parts) else []
+            columns = [pa.array(parts.astype(np.int32)), pa.array([p.tobytes() for p in low], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "places"])
 
         return of_batch
 
-    def start_paths():
+    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2**PART_BITS, np.int64)
+        for batch in batches:
+            for places in batch.column("places"):
+                counts += np.bincount(np.frombuffer(places.as_py(), "<u2"), minlength=len(counts))
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(counts > 1).tobytes()])], ["part", "bits"])
+
+    parts = documents.select("text").mapInArrow(per_batch(start), "part int, places binary")
+    bitmap = np.zeros(2 ** (bits - 3), np.uint8)
+    size = 2 ** (PART_BITS - 3)
+    for row in parts.groupBy("part").applyInArrow(merge, "part int, bits binary").toLocalIterator():
+        bitmap[row["part"] * size : (row["part"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap
+
+
+def repeated_edges(documents: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, bits: int = BITMAP_BITS) -> DataFrame:
+    """``doc_id`` and the ``edges`` of it that also occur in a document with a smaller id."""
+    spark = documents.sparkSession
+    known_anchors = spark.sparkContext.broadcast(shared_hashes(documents, window, anchor, bits))
+    known_edges = spark.sparkContext.broadcast(shared_hashes(documents, window, anchor, bits, known_anchors))
+    known_anchors.destroy()
+
+    def start():
         reader = WordReader(same_bytes(), not_white_space())
 
         def of_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            shared, bounds = _flat(batch.column("anchors"))
             for first, data, offsets in blocks(batch.column("text")):
                 words = reader.read(data, offsets)
                 edges, anchors, at = edges_and_anchors(words, window, anchor)
+                kept = in_bitmap(known_edges.value, edges, bits)
                 rows = words.rows()[at]
-                kept = _within(anchors, rows + first, shared, bounds)
                 edges, anchors, at, rows = edges[kept], anchors[kept], at[kept], rows[kept]
                 firsts, paths = _paths(edges, anchors, at, rows)
                 ends = pa.array(np.concatenate([firsts, [len(edges)]]).astype(np.int32))
@@ -91,11 +134,9 @@ def repeated_edges(documents: DataFrame, window: int = WINDOW, anchor: int = ANC
 
         return of_batch
 
-    anchors = documents.mapInArrow(per_batch(start_anchors), "anchor long, doc_id long")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    of_document = anchors.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    walks = documents.join(of_document, "doc_id").select("doc_id", "text", "anchors")
-    walks = walks.mapInArrow(per_batch(start_paths), "path long, doc_id long, edges array<long>")
+    folder = new_run_dir(spark, "walks")
+    documents.mapInArrow(per_batch(start), "path long, doc_id long, edges array<long>").write.parquet(folder)
+    walks = spark.read.parquet(folder)
 
     # equal paths compact into one node with its first document; edges join nodes that differ
     nodes = walks.groupBy("path").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.first("edges").alias("edges"))
