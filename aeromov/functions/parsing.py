@@ -18,11 +18,11 @@ MISSING_TOKENS = (
     "<NA>", "#N/A", "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# One field of a `;`-separated line, each preceded by a separator: either a
-# quoted field (doubled quotes inside) or a run of non-separator characters.
-# The quoted branch is written as an unrolled loop so that long quoted texts do
-# not recurse in the regex engine.
-_FIELD_PATTERN = ';("[^"]*(?:""[^"]*)*"|[^;]*)'
+# One field of a `;`-separated line, each preceded by a separator: plain text and
+# quoted parts, which may hold separators. A quote that is never closed is text.
+_FIELD_PATTERN = ';((?:[^;"]++|"[^"]*+"|")*+)'
+# The quoted part that opens a field; doubled quotes inside stand for one.
+_QUOTED_START = '^"([^"]*+(?:""[^"]*+)*+)"'
 
 # Replacement character that a decoder writes for undecodable bytes.
 REPLACEMENT_CHAR = "\ufffd"
@@ -33,10 +33,14 @@ def _col(c) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Strip the enclosing quotes of a quoted field and undouble inner quotes."""
-    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    body = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(body, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Strip the quotes of the part that opens a field and undouble its inner quotes.
+
+    Text after the closing quote stays, as do quotes within an unquoted field.
+    """
+    part = F.regexp_extract(field, _QUOTED_START, 1)
+    rest = field.substr(F.length(part) + 3, F.length(field))
+    opened = F.concat(F.replace(part, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.rlike(_QUOTED_START), opened).otherwise(field)
 
 
 def split_fields(line) -> Column:
@@ -95,7 +99,7 @@ def parse_day_first(text) -> Column:
     result never depends on the session's parser policy.
     """
     text = _col(text)
-    shaped = F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), text)
+    shaped = F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), text)
     parts = F.split(shaped, "/")
     day = F.get(parts, 0).try_cast("int")
     month = F.get(parts, 1).try_cast("int")
@@ -112,9 +116,9 @@ def parse_day_first(text) -> Column:
 # Integer text: optional sign and digits; decimal text additionally allows a
 # '.' point, an exponent and surrounding white space. Anything else, such as a
 # decimal comma ('12,5'), 'inf' or 's/d', is not a number.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def coerce_integer(text) -> Column:
@@ -124,9 +128,13 @@ def coerce_integer(text) -> Column:
 
 
 def coerce_decimal(text) -> Column:
-    """Double value of decimal text (sign, '.', exponent, padding allowed), else null."""
+    """Double value of decimal text (sign, '.', exponent, padding allowed), else null.
+
+    A number too large for a double is null, not infinity.
+    """
     text = _col(text)
-    return F.when(text.rlike(DECIMAL_PATTERN), F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double"))
+    number = F.when(text.rlike(DECIMAL_PATTERN), F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def coerce_plain_decimal(text) -> Column:

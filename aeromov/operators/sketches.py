@@ -10,23 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_RELATIVE_SD = 0.01
+SKETCH_SIZE = 14  # log2 of a distinct-count sketch's entries
 DEFAULT_K = 10
 # Items a frequent-items sketch tracks per group. While an airport has fewer
 # distinct route ends than this, its counts are exact.
 DEFAULT_TRACKED_ITEMS = 10_000
 
 
-def approx_airport_airlines(recent: DataFrame, relative_sd: float = DEFAULT_RELATIVE_SD) -> DataFrame:
-    """Estimated distinct non-null airlines per reporting airport (HyperLogLog++).
+def approx_airport_airlines(recent: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Estimated distinct non-null airlines per reporting airport (HyperLogLog sketch).
 
-    With the default 1% relative standard deviation, estimates stay well
-    within 5% of the exact count; small counts are exact.
+    With the default size, estimates stay within 5% of the exact count, also for
+    airports with few airlines.
     """
     return (
         recent.where(F.col("airport").isNotNull())
         .groupBy("airport")
-        .agg(F.approx_count_distinct("airline", rsd=relative_sd).cast("double").alias("airlines_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("airline", sketch_size)).cast("double").alias("airlines_estimate"))
     )
 
 

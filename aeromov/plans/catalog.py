@@ -74,9 +74,9 @@ class Catalog:
 
     @cached_property
     def extras(self) -> list[str]:
-        """Pass-through columns: the known ones, plus any found in the headers when discovering."""
+        """Pass-through columns: the known ones, plus a map of all other fields when discovering."""
         if self.discover_extras:
-            return reports.extra_columns(self.raw.report_files)
+            return reports.extra_columns()
         return list(reports.KNOWN_EXTRAS)
 
     # --- movements --------------------------------------------------------

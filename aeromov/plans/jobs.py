@@ -81,9 +81,9 @@ def airline_filter(spark: SparkSession, base_dir: str, airlines=None) -> DataFra
     return scopes.airline_filter(_catalog(spark, base_dir).movements, airlines)
 
 
-def year_filter(spark: SparkSession, base_dir: str, y=scopes.YEAR_PAGE_DATASET, airlines=(), airports_=()) -> DataFrame:
+def year_filter(spark: SparkSession, base_dir: str, y=scopes.YEAR_PAGE_DATASET, airlines=(), airports=()) -> DataFrame:
     """Year page detail: one report narrowed by airline and airport lists (empty list = no condition)."""
-    return scopes.year_filter(_catalog(spark, base_dir).movements, y, airlines, airports_)
+    return scopes.year_filter(_catalog(spark, base_dir).movements, y, airlines, airports)
 
 
 def passenger_filter(spark: SparkSession, base_dir: str, airlines=None, start=None, end=None) -> DataFrame:

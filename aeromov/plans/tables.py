@@ -24,7 +24,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("rows", T.LongType(), False),
     T.StructField("run_id", T.StringType(), False),
-    T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("committed_at", T.TimestampNTZType(), False),
 ])
 
 

@@ -102,7 +102,8 @@ def read_report_folder(spark: SparkSession, root: str, datasets: dict | None = N
     """The ``report_files`` and ``report_lines`` tables of a folder of delivered report files.
 
     ``datasets`` maps a file name (``source/name``) to its report dataset;
-    without it the dataset is the year found in the file name.
+    without it the dataset is the year found in the file name. A file that was
+    overwritten counts as a new delivery, which replaces the earlier one.
     """
     listing = list_files(spark, root, glob)
     parts = F.split("path", "/")
@@ -113,7 +114,7 @@ def read_report_folder(spark: SparkSession, root: str, datasets: dict | None = N
     else:
         dataset = F.regexp_extract(F.element_at(parts, -1), dataset_pattern, 1)
     files = listing.select(
-        F.xxhash64("path").alias("file_id"),
+        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
         F.element_at(parts, -2).alias("source"),
         dataset.alias("dataset"),
         name.alias("file_name"),

@@ -39,6 +39,7 @@ SINGLE_NAMES = {
 # Extra columns that reports are known to carry; they pass through under their
 # normalized names and are always present in the conformed table.
 KNOWN_EXTRAS = ("Tipo_de_Vuelo", "Estado_Dato")
+OTHER_FIELDS = "other_fields"
 
 MOVEMENT_KEY = ("file_id", "line_no")
 TEXT_COLUMNS = ("flight_time", "movement_type", "airport", "other_airport", "airline", "aircraft")
@@ -146,28 +147,40 @@ def load_status(report_files: DataFrame, report_lines: DataFrame) -> DataFrame:
     )
 
 
-def extra_columns(report_files: DataFrame) -> list[str]:
-    """Normalized header names that feed no conformed column, found in current files' headers.
+def extra_columns() -> list[str]:
+    """The pass-through columns when nothing of a report is left out.
 
-    They pass through the conformed table. The known extras come first and
-    are always present; others follow in name order. Only the distinct names
-    reach the driver (a handful per report format), and the job reads only the
-    small per-file table.
+    These are the known extras under their own names, and ``other_fields``, a map
+    from the normalized header name to the text of every further field. Headers
+    can so hold any name, also one that a conformed column already has.
     """
-    consumed = set(DATE_NAMES[:1]) | set(AIRLINE_NAMES[:1]) | set(SINGLE_NAMES.values())
-    layout = file_layout(report_files).where(F.col("current") & F.col("header").isNotNull())
-    rows = (
-        layout.select(F.explode("names").alias("name"), "names")
-        .where(~F.col("name").isin(*consumed))
-        # the second spellings feed a column only when the first is absent
-        .where(~((F.col("name") == DATE_NAMES[1]) & ~F.array_contains("names", DATE_NAMES[0])))
-        .where(~((F.col("name") == AIRLINE_NAMES[1]) & ~F.array_contains("names", AIRLINE_NAMES[0])))
-        .select("name")
-        .distinct()
-        .collect()
-    )
-    found = sorted({r["name"] for r in rows if r["name"]} - set(KNOWN_EXTRAS) - set(MOVEMENT_COLUMNS))
-    return list(KNOWN_EXTRAS) + found
+    return [*KNOWN_EXTRAS, OTHER_FIELDS]
+
+
+def _extra_position(name: str) -> Column:
+    """Where a file has an extra; for ``other_fields``, the name and place of each unknown header field."""
+    names = F.col("names")
+    if name != OTHER_FIELDS:
+        return P.name_position(names, name)
+    known = [DATE_NAMES[0], AIRLINE_NAMES[0], *SINGLE_NAMES.values(), *KNOWN_EXTRAS]
+
+    def unknown(entry: Column) -> Column:
+        # a second spelling feeds a column only when the first is absent
+        second = F.lit(False)
+        for first, other in (DATE_NAMES[:2], AIRLINE_NAMES[:2]):
+            second = second | ((entry["name"] == other) & ~F.array_contains(names, first))
+        first_of_its_name = F.array_position(names, entry["name"]) == entry["place"]
+        return (entry["name"] != "") & ~entry["name"].isin(known) & ~second & first_of_its_name
+
+    entries = F.transform(names, lambda name, i: F.struct(name.alias("name"), (i + 1).alias("place")))
+    return F.filter(entries, unknown)
+
+
+def _extra(fields: Column, name: str) -> Column:
+    if name != OTHER_FIELDS:
+        return _field(fields, f"xpos_{name}")
+    value = lambda entry: P.null_if_missing(F.try_element_at(fields, entry["place"]))
+    return F.map_from_entries(F.transform(f"xpos_{name}", lambda entry: F.struct(entry["name"], value(entry))))
 
 
 def _field(fields: Column, pos_col: str) -> Column:
@@ -202,7 +215,7 @@ def conform_lines(lines: DataFrame, files: DataFrame, extras, keep_raw: bool = F
         *[_field(fields, f"pos_{c}").alias(c) for c in TEXT_COLUMNS],
         P.coerce_integer("raw_passengers").alias("passengers"),
         P.coerce_decimal("raw_pax").alias("pax"),
-        *[_field(fields, f"xpos_{name}").alias(name) for name in extras],
+        *[_extra(fields, name).alias(name) for name in extras],
     ]
     if keep_raw:
         columns += [F.col(c) for c in RAW_TEXT_COLUMNS]
@@ -211,11 +224,10 @@ def conform_lines(lines: DataFrame, files: DataFrame, extras, keep_raw: bool = F
 
 def _loadable_files(report_files, report_lines, extras, status: DataFrame | None = None) -> DataFrame:
     status = file_status(report_files, report_lines) if status is None else status
-    names = F.col("names")
     return status.where(F.col("current") & (F.col("status") == STATUS_OK)).select(
         "file_id", "source", "dataset",
         *[c for c in status.columns if c.startswith("pos_")],
-        *[P.name_position(names, name).alias(f"xpos_{name}") for name in extras],
+        *[_extra_position(name).alias(f"xpos_{name}") for name in extras],
     )
 
 
@@ -233,15 +245,14 @@ def conform_reports(
     Repeated lines stay. Columns: dataset, source, file_id, line_no,
     flight_date, flight_time, movement_type, airport, other_airport, airline,
     aircraft, passengers, pax, then the pass-through extras: the known ones by
-    default, or ``extras="discover"`` to also keep any other header column
-    found in the current files (one small job on the per-file table).
+    default, or ``extras="discover"`` to also keep all other fields in a map.
     ``status`` is the per-file status table when the caller already has it
     (for example persisted to share it with the load status).
     """
     if extras is None:
         extras = list(KNOWN_EXTRAS)
     elif extras == "discover":
-        extras = extra_columns(report_files)
+        extras = extra_columns()
     files = _loadable_files(report_files, report_lines, extras, status)
     # one row per loadable file at most, so the delivered-file count bounds it
     files = broadcast_if_small(files, broadcast_rows, rows=report_files.count() if file_count is None else file_count)

@@ -72,3 +72,14 @@ def test_rounding_and_texts(spark):
     assert one_column(spark, [1234.0, 1234.5, 0.1 + 0.2, 1234567.25], X.format_total, "double") == [
         "1,234.0", "1,234.5", "0.30000000000000004", "1,234,567.25"]
     assert one_column(spark, [490.0, -5.0, 12.5], X.shortest_decimal, "double") == ["490.0", "-5.0", "12.5"]
+
+
+def test_quotes_and_line_ends_in_fields(spark):
+    split = lambda line: spark.range(1).select(P.split_fields(F.lit(line)).alias("f")).first()["f"]
+    assert split('x;"Aero" Sur;z') == ["x", "Aero Sur", "z"]
+    assert split('x;ab"c;d"e;z') == ["x", 'ab"c;d"e', "z"]
+    assert split('"a;""b""";;"') == ['a;"b"', "", '"']
+    value = lambda column: spark.range(1).select(column.alias("v")).first()["v"]
+    assert value(P.parse_day_first(F.lit("1/2/2024\r"))) is None
+    assert value(P.coerce_integer(F.lit("12\r"))) is None
+    assert value(P.coerce_decimal(F.lit("1e999"))) is None

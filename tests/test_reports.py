@@ -71,8 +71,8 @@ def test_load_status_reasons_and_current_flag(delivery):
 def test_conform_binds_fields_by_each_files_header(delivery):
     files, lines = delivery
     m = reports.conform_reports(files, lines, extras="discover")
-    # known extras first, then other header names of current files in name order
-    assert m.columns[-3:] == ["Tipo_de_Vuelo", "Estado_Dato", "Dia"]
+    # known extras first, then all other fields in one map
+    assert m.columns[-3:] == ["Tipo_de_Vuelo", "Estado_Dato", "other_fields"]
     rows = {(r["file_id"], r["line_no"]): r for r in m.collect()}
     assert sorted(rows) == [(1, 1), (1, 2), (1, 4), (1, 5), (1, 6), (7, 1), (9, 1)]
     assert rows[(1, 1)]["flight_date"] == dt.date(2018, 12, 31) and rows[(1, 1)]["pax"] == 50.0
@@ -147,3 +147,15 @@ def test_airport_defaults_fill_display_values(spark):
     assert (got["icao"], got["kind"], got["province"], got["usage"], got["elevation_unit"]) == (
         "-", "-", "-", "-", "Metros")
     assert got["name"] is None and got["iata"] is None
+
+
+def test_any_extra_header_passes_through(spark):
+    header = "Fecha UTC;Nro. Vuelo;Pax;tipo de vuelo;pax;PAX;pax;"
+    files = spark.createDataFrame(
+        [(1, "a", "2024", "a/1.csv", dt.datetime(2024, 1, 1), header)],
+        "file_id long, source string, dataset string, file_name string, delivered_at timestamp, header string",
+    )
+    lines = spark.createDataFrame([(1, 1, "1/2/2024;AR 12;NA;x;7;50;8;")], "file_id long, line_no long, line string")
+    (row,) = reports.conform_reports(files, lines, extras="discover").collect()
+    assert row["pax"] == 50.0 and row["flight_date"] == dt.date(2024, 2, 1)
+    assert row["other_fields"] == {"Nro._Vuelo": "AR 12", "Pax": None, "tipo_de_vuelo": "x", "pax": "7"}
