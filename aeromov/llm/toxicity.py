@@ -125,17 +125,19 @@ def forward_backward(grid: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, n
 
 def label_tokens(features: np.ndarray, rows: np.ndarray, toxic: np.ndarray, training: Training) -> np.ndarray:
     """Whether each training token is toxic: it has a feature typical of toxic documents, and stands in one."""
-    flat, of = features.ravel(), np.repeat(rows, features.shape[1])
-    order = np.lexsort((of, flat))
-    flat, of = flat[order], of[order]
-    first = np.concatenate([[True], (flat[1:] != flat[:-1]) | (of[1:] != of[:-1])]) & (flat != 0)
-    names, at = np.unique(flat[first], return_inverse=True)
-    bad = np.bincount(at, toxic[of[first]], len(names))
-    good = np.bincount(at, ~toxic[of[first]], len(names))
     n_bad, n_good = max(1, toxic.sum()), max(1, (~toxic).sum())
     enough = max(training.least_documents, training.least_share * n_bad)
-    typical = names[(bad >= enough) & (bad / n_bad > training.lift * (good + 0.5) / n_good)]
-    return np.isin(features, typical).any(axis=1) & toxic[rows]
+    found = np.zeros(len(features), bool)
+    for column in features.T:  # one by one, which keeps the sorted copies small
+        order = np.lexsort((rows, column))
+        hashes, of = column[order], rows[order]
+        first = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (of[1:] != of[:-1])])[: len(hashes)] & (hashes != 0)
+        names, at = np.unique(hashes[first], return_inverse=True)
+        bad = np.bincount(at, toxic[of[first]], len(names))
+        good = np.bincount(at, ~toxic[of[first]], len(names))
+        typical = names[(bad >= enough) & (bad / n_bad > training.lift * (good + 0.5) / n_good)]
+        found |= np.isin(column, typical)
+    return found & toxic[rows]
 
 
 def fit(texts: list[str], toxic: np.ndarray, training: Training) -> Chain:
@@ -162,6 +164,7 @@ def fit(texts: list[str], toxic: np.ndarray, training: Training) -> Chain:
     chosen = np.zeros(len(counts), bool)
     chosen[distinct] = True
     features, counts, toxic = features[np.repeat(chosen, counts)], counts[chosen], toxic[chosen]
+    del parts, sketches
     bounds = np.concatenate([[0], np.cumsum(counts)])
     rows = np.repeat(np.arange(len(counts)), counts)
     labels = label_tokens(features, rows, toxic, training)
@@ -170,10 +173,12 @@ def fit(texts: list[str], toxic: np.ndarray, training: Training) -> Chain:
     vocabulary = np.unique(features[labels])
     vocabulary = vocabulary[vocabulary != 0]
     chain = Chain(vocabulary, np.zeros(len(vocabulary)), -4.0, np.zeros((2, 2)), np.zeros(3))
-    at = np.minimum(np.searchsorted(vocabulary, features), max(0, len(vocabulary) - 1))
-    known = vocabulary[at] == features if len(vocabulary) else np.zeros(features.shape, bool)
-    token, _ = np.nonzero(known)
-    feature = at[known]
+    tokens, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for column in features.T if len(vocabulary) else ():
+        at = np.minimum(np.searchsorted(vocabulary, column), len(vocabulary) - 1)
+        tokens.append(np.flatnonzero(vocabulary[at] == column))
+        places.append(at[tokens[-1]])
+    token, feature = np.concatenate(tokens), np.concatenate(places)
     truth, row, column = chain_grid(labels.astype(float), bounds)
     truth = np.maximum(truth, 0)
     pairs = lambda a, b: np.array([[((1 - a) * (1 - b)).sum(), ((1 - a) * b).sum()], [(a * (1 - b)).sum(), (a * b).sum()]])
