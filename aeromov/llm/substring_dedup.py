@@ -1,18 +1,18 @@
 """Removes passages that an earlier document already has.
 
 Runs of ``WINDOW`` words are the edges of a De Bruijn graph over the corpus. A
-document walks along edges; edges that hang on the same anchor (the lowest hash
-of the short word runs within them) form one path, and two documents with the
-same words have the same paths there. So the corpus is compared in steps that
-each touch less data:
-
-1. anchors, and then edges on them, that more than one document may have: bitmaps of
-   fixed size with one place for many hashes let some through for nothing, but miss none;
-2. paths on these anchors: equal paths compact into one, with its first document;
-3. the edges of the distinct paths, for passages that differ beside the edge.
-
-The edges found in an earlier document are then looked up in the words of each
-document, which gives the exact places to remove.
+document walks along edges. Its walk is cut at gaps and at edges whose hash says so,
+and what lies between two cuts is a path: documents with the same words there have
+the same paths. So the corpus is compared in steps that each touch less data:
+
+1. edges that more than one document may have: bitmaps of fixed size with one place for
+   many hashes let some through for nothing, but miss none;
+2. paths of these edges: equal paths compact into one node with its first document, and
+   go whole from all later ones;
+3. the edges of the nodes: those that an earlier node also has go from the node's first
+   document too.
+
+Every path carries its place in the document, so the words to remove are known exactly.
 """
 
 from __future__ import annotations
@@ -26,13 +26,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromov.llm.textbatch import WordReader, Words, blocks, grams, not_white_space, per_batch, same_bytes
+from aeromov.llm.textbatch import WordReader, Words, blocks, grams, mixed, not_white_space, per_batch, same_bytes
 from aeromov.session import new_run_dir
 
 WINDOW = 13
 ANCHOR = 6
 BITMAP_BITS = 28  # a bitmap has 2 ** 28 places, 32 MB
 PART_BITS = 16  # places of one part of the bitmap
+PATH = 32  # edges of a path, on average
 
 
 def edges_and_anchors(words: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,16 +48,14 @@ def edges_and_anchors(words: Words, window: int, anchor: int) -> tuple[np.ndarra
     return edges, anchors, at
 
 
-def _paths(edges: np.ndarray, anchors: np.ndarray, at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _paths(edges: np.ndarray, at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First edge of each path, and the path's hash."""
     if not len(edges):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    new = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (at[1:] != at[:-1] + 1) | (rows[1:] != rows[:-1])])
-    firsts = np.flatnonzero(new)
-    lasts = np.concatenate([firsts[1:], [len(edges)]]) - 1
-    # these two edges and the distance between them hold all of a path's words
-    mixed = edges[firsts] * np.uint64(0x9E3779B97F4A7C15) + edges[lasts] * np.uint64(3) + (lasts - firsts).astype(np.uint64)
-    return firsts, mixed
+    new = (at[1:] != at[:-1] + 1) | (rows[1:] != rows[:-1]) | (edges[1:] % np.uint64(PATH) == 0)
+    firsts = np.flatnonzero(np.concatenate([[True], new]))
+    place = np.arange(len(edges)) - np.repeat(firsts, np.diff(np.append(firsts, len(edges))))
+    return firsts, np.add.reduceat(mixed(edges + mixed(place.astype(np.uint64) + np.uint64(1))), firsts)
 
 
 def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -109,8 +108,11 @@ def shared_hashes(documents: DataFrame, window: int, anchor: int, bits: int, anc
     return bitmap
 
 
-def repeated_edges(documents: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, bits: int = BITMAP_BITS) -> DataFrame:
-    """``doc_id`` and the ``edges`` of it that also occur in a document with a smaller id."""
+def repeated_places(documents: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, bits: int = BITMAP_BITS) -> DataFrame:
+    """``places`` of the runs that a document with a smaller id has too, by ``doc_id`` and ``text_key``.
+
+    Places are pairs in one list: a run's first word, counted from 0, and how many runs begin there one after another.
+    """
     spark = documents.sparkSession
     known_anchors = spark.sparkContext.broadcast(shared_hashes(documents, window, anchor, bits))
     known_edges = spark.sparkContext.broadcast(shared_hashes(documents, window, anchor, bits, known_anchors))
@@ -122,51 +124,49 @@ def repeated_edges(documents: DataFrame, window: int = WINDOW, anchor: int = ANC
         def of_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             for first, data, offsets in blocks(batch.column("text")):
                 words = reader.read(data, offsets)
-                edges, anchors, at = edges_and_anchors(words, window, anchor)
+                edges, at = grams(words, window)
                 kept = in_bitmap(known_edges.value, edges, bits)
+                edges, at = edges[kept], at[kept]
                 rows = words.rows()[at]
-                edges, anchors, at, rows = edges[kept], anchors[kept], at[kept], rows[kept]
-                firsts, paths = _paths(edges, anchors, at, rows)
-                ends = pa.array(np.concatenate([firsts, [len(edges)]]).astype(np.int32))
-                ids = batch.column("doc_id").take(pa.array(first + rows[firsts]))
-                columns = [pa.array(paths.view(np.int64)), ids, pa.ListArray.from_arrays(ends, pa.array(edges.view(np.int64)))]
-                yield pa.RecordBatch.from_arrays(columns, ["path", "doc_id", "edges"])
+                firsts, paths = _paths(edges, at, rows)
+                ends = pa.array(np.append(firsts, len(edges)).astype(np.int32))
+                owners = pa.array(first + rows[firsts])
+                columns = [
+                    pa.array(paths.view(np.int64)),
+                    batch.column("doc_id").take(owners),
+                    batch.column("text_key").take(owners),
+                    pa.array((at[firsts] - words.bounds[rows[firsts]]).astype(np.int32)),
+                    pa.ListArray.from_arrays(ends, pa.array(edges.view(np.int64))),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["path", "doc_id", "text_key", "at", "edges"])
 
         return of_batch
 
     folder = new_run_dir(spark, "walks")
-    documents.mapInArrow(per_batch(start), "path long, doc_id long, edges array<long>").write.parquet(folder)
-    walks = spark.read.parquet(folder)
-
-    # equal paths compact into one node with its first document; edges join nodes that differ
-    nodes = walks.groupBy("path").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.first("edges").alias("edges"))
-    edges = nodes.select("path", "first", "last", F.explode("edges").alias("edge"))
-    earliest = edges.groupBy("edge").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")
-    found = edges.select("path", "edge").join(earliest, "edge").groupBy("path").agg(F.collect_list(F.struct("edge", "first")).alias("found"))
-    later = F.transform(F.filter("found", lambda e: e["first"] < F.col("doc_id")), lambda e: e["edge"])
-    removed = walks.select("path", "doc_id").join(found, "path").select("doc_id", later.alias("edges")).where(F.size("edges") > 0)
-    return removed.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"))
-
-
-def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Values of a list column, sorted within each row, and the rows' bounds."""
-    sizes = np.array([0 if n is None else n for n in pc.list_value_length(column).to_pylist()], np.int64)
-    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    order = np.lexsort((values, np.repeat(np.arange(len(sizes)), sizes)))
-    return values[order], bounds
-
-
-def _within(values: np.ndarray, rows: np.ndarray, lists: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Whether each value is in its row's list."""
-    found = np.zeros(len(values), bool)
-    starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]])) if len(rows) else []
-    for a, b in zip(starts, [*starts[1:], len(rows)]):
-        own = lists[bounds[rows[a]] : bounds[rows[a] + 1]]
-        if len(own):
-            at = np.minimum(np.searchsorted(own, values[a:b]), len(own) - 1)
-            found[a:b] = own[at] == values[a:b]
-    return found
+    walks = documents.mapInArrow(per_batch(start), "path long, doc_id long, text_key long, at int, edges array<long>")
+    walks.withColumn("length", F.size("edges")).write.parquet(f"{folder}/walks")
+    walks = spark.read.parquet(f"{folder}/walks")
+
+    # equal paths compact into one node with its first document
+    walks.groupBy("path").agg(F.min("doc_id").alias("first"), F.first("edges").alias("edges")).write.parquet(f"{folder}/nodes")
+    nodes = spark.read.parquet(f"{folder}/nodes")
+    # edges join nodes that differ
+    edges = nodes.select("path", "first", F.posexplode("edges").alias("step", "edge"))
+    crossed = edges.groupBy("edge").agg(F.min("first").alias("earliest"), F.max("first").alias("latest")).where("earliest < latest")
+    earlier = edges.join(crossed, "edge").where("earliest < first").groupBy("path").agg(F.collect_list("step").alias("steps"))
+
+    found = walks.select("path", "doc_id", "text_key", "at", "length").join(nodes.select("path", "first"), "path")
+    found = found.join(earlier, "path", "left").where("doc_id > first or steps is not null")
+    single = F.flatten(F.transform("steps", lambda step: F.array(F.col("at") + step, F.lit(1))))
+    places = F.when(F.col("doc_id") > F.col("first"), F.array("at", "length")).otherwise(single)
+    return found.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list(places)).alias("places"))
+
+
+def _pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first and second value of each pair in a column of lists."""
+    sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.repeat(np.arange(len(sizes)), sizes // 2), values[::2], values[1::2]
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
@@ -178,22 +178,23 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, anchor:
     space. Null texts have no words. Rows without an id stay whole, and nothing is
     removed because of them. ``anchor`` is the length of the anchoring runs, at most ``window``.
     """
-    documents = documents.select("doc_id", "text")
-    known = repeated_edges(documents.where("doc_id is not null"), window, anchor)
+    # rows that share an id may have different texts
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    known = repeated_places(documents.where("doc_id is not null"), window, anchor)
 
     def start():
         reader = WordReader(same_bytes(), not_white_space())
 
         def of_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            lists, bounds = _flat(batch.column("edges"))
+            owners, runs, lengths = _pairs(batch.column("places"))
             totals, removed, texts = [], [], []
             for first, data, offsets in blocks(batch.column("text")):
                 words = reader.read(data, offsets)
-                edges, at = grams(words, window)
-                hits = at[_within(edges, words.rows()[at] + first, lists, bounds)]
-                steps = np.zeros(len(words.hashes) + window + 1, np.int64)
-                np.add.at(steps, hits, 1)
-                np.add.at(steps, hits + window, -1)
+                own = slice(*np.searchsorted(owners, [first, first + len(offsets) - 1]))
+                begins = words.bounds[owners[own] - first] + runs[own]
+                steps = np.zeros(len(words.hashes) + 1, np.int64)
+                np.add.at(steps, begins, 1)
+                np.add.at(steps, begins + lengths[own] + window - 1, -1)
                 gone = np.cumsum(steps)[: len(words.hashes)] > 0
                 raw = data.tobytes()
                 sums = np.concatenate([[0], np.cumsum(gone)])
@@ -210,5 +211,5 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, anchor:
 
         return of_batch
 
-    joined = documents.join(known, "doc_id", "left").select("doc_id", "text", "edges")
+    joined = documents.join(known, ["doc_id", "text_key"], "left").select("doc_id", "text", "places")
     return joined.mapInArrow(per_batch(start), "doc_id long, n_words long, n_removed long, kept_text string")
