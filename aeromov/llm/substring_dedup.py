@@ -17,12 +17,11 @@ Every path carries its place in the document, so the words to remove are known e
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,10 +63,10 @@ def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
     return (bitmap[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 == 1
 
 
-def shared_hashes(documents: DataFrame, window: int, anchor: int, bits: int, anchors: Broadcast | None = None) -> np.ndarray:
-    """A bitmap that marks every anchor that two documents have, and a few others.
+def shared_hashes(documents: DataFrame, bits: int, hashes_of: Callable[[Words], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """A bitmap that marks every hash that two documents have, and a few others.
 
-    With the ``anchors`` found before, it marks the edges on them instead.
+    ``hashes_of`` gives the hashes to look at, and the index of a word of the document of each.
     """
 
     def start():
@@ -77,10 +76,7 @@ def shared_hashes(documents: DataFrame, window: int, anchor: int, bits: int, anc
             found = []
             for _, data, offsets in blocks(batch.column("text")):
                 words = reader.read(data, offsets)
-                edges, hashes, at = edges_and_anchors(words, window, anchor)
-                if anchors is not None:
-                    kept = in_bitmap(anchors.value, hashes, bits)
-                    hashes, at = edges[kept], at[kept]
+                hashes, at = hashes_of(words)
                 places = (hashes >> np.uint64(64 - bits)) | (words.rows()[at].astype(np.uint64) << np.uint64(bits))
                 found.append((np.unique(places) & np.uint64(2**bits - 1)).astype(np.uint32))
             # twice says as much as more often
@@ -114,9 +110,31 @@ def repeated_places(documents: DataFrame, window: int = WINDOW, anchor: int = AN
     Places are pairs in one list: a run's first word, counted from 0, and how many runs begin there one after another.
     """
     spark = documents.sparkSession
-    known_anchors = spark.sparkContext.broadcast(shared_hashes(documents, window, anchor, bits))
-    known_edges = spark.sparkContext.broadcast(shared_hashes(documents, window, anchor, bits, known_anchors))
-    known_anchors.destroy()
+
+    def anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        return edges_and_anchors(words, window, anchor)[1:]
+
+    anchor_bits = spark.sparkContext.broadcast(shared_hashes(documents, bits, anchors))
+
+    def anchored(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        edges, hashes, at = edges_and_anchors(words, window, anchor)
+        kept = in_bitmap(anchor_bits.value, hashes, bits)
+        return edges[kept], at[kept]
+
+    edge_bits = spark.sparkContext.broadcast(shared_hashes(documents, bits, anchored))
+    anchor_bits.destroy()
+
+    def marked(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        edges, at = grams(words, window)
+        kept = in_bitmap(edge_bits.value, edges, bits)
+        return edges[kept], at[kept]
+
+    def marked_elsewhere(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        edges, at = marked(words)
+        return mixed(edges), at
+
+    # edges that only shared a place with others hardly meet them again at another place
+    other_bits = spark.sparkContext.broadcast(shared_hashes(documents, bits, marked_elsewhere))
 
     def start():
         reader = WordReader(same_bytes(), not_white_space())
@@ -124,8 +142,8 @@ def repeated_places(documents: DataFrame, window: int = WINDOW, anchor: int = AN
         def of_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             for first, data, offsets in blocks(batch.column("text")):
                 words = reader.read(data, offsets)
-                edges, at = grams(words, window)
-                kept = in_bitmap(known_edges.value, edges, bits)
+                edges, at = marked(words)
+                kept = in_bitmap(other_bits.value, mixed(edges), bits)
                 edges, at = edges[kept], at[kept]
                 rows = words.rows()[at]
                 firsts, paths = _paths(edges, at, rows)
