@@ -19,6 +19,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from aeromov.plans import incremental, jobs, refresh
+from aeromov.plans.catalog import Catalog
 from aeromov.session import RECOMMENDED_CONF, local_session
 from aeromov.sources import files
 from aeromov.sources.raw import RawTables, table_path
@@ -55,9 +56,13 @@ def main(argv=None) -> None:
     q.add_argument("folder")
     q.add_argument("--out", help="write the result as Parquet here instead of showing it")
     q.add_argument("--show", type=int, default=20)
+    q.add_argument("--published", metavar="TABLES", help="read the conformed tables that a refresh wrote to this folder")
     r = sub.add_parser("refresh", help="rebuild and publish every table")
     r.add_argument("folder")
     r.add_argument("out")
+    b = sub.add_parser("quarantine", help="publish the rows with unreadable dates next to the refreshed tables")
+    b.add_argument("folder")
+    b.add_argument("out")
     m = sub.add_parser("merge", help="apply pending deliveries to a delivery store")
     m.add_argument("folder")
     m.add_argument("store")
@@ -80,13 +85,16 @@ def main(argv=None) -> None:
                          ("airport_directory", raw.airport_directory)):
             df.write.mode("overwrite").parquet(table_path(args.out, name))
     elif args.command == "query":
-        df = analyses[args.name](spark, args.folder)
+        source = Catalog.published(spark, args.folder, args.published) if args.published else args.folder
+        df = analyses[args.name](spark, source)
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
             df.show(args.show, truncate=False)
     elif args.command == "refresh":
         refresh.refresh_all_reports(spark, args.folder, out_dir=args.out).show(100, truncate=False)
+    elif args.command == "quarantine":
+        refresh.publish_quarantine(spark, args.folder, args.out).show(20, truncate=False)
     elif args.command == "merge":
         raw = RawTables.read(spark, args.folder)
         applied = incremental.merge_deliveries(spark, raw.report_files, raw.report_lines, args.store, args.run_size)

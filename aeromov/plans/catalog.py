@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from aeromov.functions.joins import broadcast_if_small
 from aeromov.operators.grain import movement_grain
 from aeromov.operators.scopes import RECENT_FLOOR, recent_flights
+from aeromov.plans import tables
 from aeromov.sources import directory as directory_source
 from aeromov.sources import reports
 from aeromov.sources.raw import RawTables
@@ -51,6 +52,16 @@ class Catalog:
     def open(cls, spark: SparkSession, base_dir: str, **kwargs) -> "Catalog":
         return cls(RawTables.read(spark, base_dir), **kwargs)
 
+    @classmethod
+    def published(cls, spark: SparkSession, base_dir: str, tables_dir: str, **kwargs) -> "Catalog":
+        """The catalog of a delivery folder on the conformed tables that a refresh published in ``tables_dir``.
+
+        Analyses of movements then read those tables and not the raw lines.
+        """
+        movements = tables.read_published(spark, tables_dir, "conform_reports", text_columns=["dataset"])
+        directory = tables.read_published(spark, tables_dir, "conform_airport_directory")
+        return cls(RawTables.read(spark, base_dir), movements=movements, directory=directory, **kwargs)
+
     # --- per-file tables -------------------------------------------------
     @cached_property
     def file_count(self) -> int:

@@ -30,24 +30,26 @@ def general_page(c: Catalog, start=None, end=None, airport=None, airline=None, m
     }
 
 
-def year_page(c: Catalog, y=scopes.YEAR_PAGE_DATASET, airlines=(), airports_=()) -> dict[str, DataFrame]:
+def year_page(c: Catalog, y=scopes.YEAR_PAGE_DATASET, airlines=(), airports=()) -> dict[str, DataFrame]:
     t = c.traffic
     return {
         "year_overview": traffic.year_overview(t, c.raw.report_files),
         "flights_by_month_number": traffic.flights_by_month_number(t),
         "year_airline_flights": traffic.year_airline_flights(t),
-        "year_filter": scopes.year_filter(c.movements, y, airlines, airports_),
+        "year_filter": scopes.year_filter(c.movements, y, airlines, airports),
     }
 
 
 def airline_page(c: Catalog, airlines=None) -> dict[str, DataFrame]:
+    """The airline page; its detail table holds every movement until airlines are chosen."""
     t = c.traffic
     selection = scopes.airline_filter(t, airlines)
+    detail = c.movements if airlines is None else scopes.airline_filter(c.movements, airlines)
     return {
         "airline_overview": traffic.airline_overview(t),
         "airline_flights_by_month": traffic.airline_flights_by_month(selection),
         "passengers_by_day": traffic.passengers_by_day(selection),
-        "flight_detail": scopes.flight_detail(c.movements),
+        "flight_detail": scopes.flight_detail(detail),
     }
 
 

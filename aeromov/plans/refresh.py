@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from aeromov.operators import quality
 from aeromov.plans import pages, tables
 from aeromov.plans.catalog import Catalog
 from aeromov.session import shared_dir
@@ -28,6 +29,12 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
+def publish_quarantine(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Publish the rows with unreadable dates as table ``invalid_dates`` next to the conformed ones, and return it."""
+    tables.publish(quality.invalid_dates(Catalog.open(spark, base_dir).movements_raw), out_dir, "invalid_dates", tables.new_run_id())
+    return tables.read_published(spark, out_dir, "invalid_dates")
+
+
 def refresh_all_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         run_id: str | None = None) -> DataFrame:
     """Rebuild all tables with default parameters; returns one (name, rows) row per table written.

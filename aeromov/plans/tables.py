@@ -76,9 +76,17 @@ def current_path(spark: SparkSession, root: str, name: str) -> str | None:
     return latest[0]["path"] if latest else None
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The latest committed version of table ``name``."""
+def read_published(spark: SparkSession, root: str, name: str, text_columns=()) -> DataFrame:
+    """The latest committed version of table ``name``.
+
+    Spark reads the values of partition columns from folder names and takes digits for
+    numbers; those in ``text_columns`` stay text.
+    """
     path = current_path(spark, root, name)
     if path is None:
         raise FileNotFoundError(f"table {name!r} has never been published under {root}")
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    if not text_columns:
+        return table
+    fields = [T.StructField(f.name, T.StringType() if f.name in text_columns else f.dataType) for f in table.schema]
+    return spark.read.schema(T.StructType(fields)).parquet(path)

@@ -31,6 +31,8 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str =
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", os.environ.get("AEROMOV_DRIVER_MEMORY", "8g"))
+    # local inputs are small tables of one row group
+    builder = builder.config("spark.aeromov.scanPartitions", str(os.cpu_count() if cores == "*" else cores))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 REPORT_FILES = "report_files"
 REPORT_LINES = "report_lines"
 AIRPORT_DIRECTORY = "airport_directory"
+SCAN_PARTITIONS = "spark.aeromov.scanPartitions"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -33,19 +34,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer splits than there are cores.
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt over as many partitions as the session setting ``SCAN_PARTITIONS`` says; as it is if unset.
 
-    Parquet splits at row groups, so a small table written as one large row
-    group is read by one task. Below the default parallelism the rows are
-    redistributed round-robin before the per-row parsing; a large input
-    already has at least that many splits and is left as it is, so this never
-    adds a shuffle of big data.
+    Parquet splits at row groups, so a small table written as one row group is read by
+    one task. Set it for such tables only: it shuffles every row.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 @dataclass(frozen=True)
@@ -60,6 +56,6 @@ class RawTables:
     def read(cls, spark: SparkSession, base_dir: str) -> "RawTables":
         return cls(
             report_files=read_table(spark, base_dir, REPORT_FILES),
-            report_lines=spread_if_narrow(read_table(spark, base_dir, REPORT_LINES)),
+            report_lines=spread(read_table(spark, base_dir, REPORT_LINES)),
             airport_directory=read_table(spark, base_dir, AIRPORT_DIRECTORY),
         )
