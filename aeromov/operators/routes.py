@@ -137,6 +137,11 @@ def route_pair_traffic(recent: DataFrame, first: DataFrame) -> DataFrame:
             sum0_double("pax").alias("total_pax"),
         )
     )
+    return named_pairs(pairs, first)
+
+
+def named_pairs(pairs: DataFrame, first: DataFrame) -> DataFrame:
+    """Traffic per (airport, other end) with both display names."""
     names = first.select("code", "name")
     here = names.select(F.col("code").alias("airport"), F.col("name").alias("airport_name"))
     there = names.select(F.col("code").alias("other_airport"), F.col("name").alias("other_name"))

@@ -109,6 +109,14 @@ class Catalog:
             keep_raw=True, file_count=self.file_count, status=self.file_status,
         )
 
+    @cached_property
+    def delivered_rows(self) -> DataFrame:
+        """The conformed rows of every loadable delivery, superseded ones too, with their raw texts."""
+        return reports.conform_reports(
+            self.raw.report_files, self.raw.report_lines, extras=[], broadcast_rows=self.broadcast_rows,
+            keep_raw=True, file_count=self.file_count, status=self.file_status.withColumn("current", F.lit(True)),
+        )
+
     @cached_property
     def recent(self) -> DataFrame:
         """R: movements dated on or after the floor date."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromov.operators import airports, options, quality, routes, scopes, sketches, traffic
+from aeromov.operators import airports, deliveries, options, quality, routes, scopes, sketches, traffic
 from aeromov.plans import pages
 from aeromov.plans.catalog import Catalog
 from aeromov.sources import reports
@@ -396,3 +396,27 @@ def approx_airport_airlines(spark: SparkSession, base_dir: str | Catalog) -> Dat
 def approx_top_routes(spark: SparkSession, base_dir: str | Catalog, k: int = sketches.DEFAULT_K) -> DataFrame:
     """Estimated busiest route ends per airport from a frequent-items sketch."""
     return sketches.approx_top_routes(_catalog(spark, base_dir).recent, k)
+
+
+# --- deliveries -------------------------------------------------------------
+
+def late_row_report(spark: SparkSession, base_dir: str | Catalog) -> DataFrame:
+    """Per delivery: rows dated before the report's year or over a month before the delivery."""
+    c = _catalog(spark, base_dir)
+    return deliveries.late_row_report(c.raw.report_files, c.delivered_rows)
+
+
+def date_order_by_file(spark: SparkSession, base_dir: str | Catalog) -> DataFrame:
+    """Per loadable delivery: whether its dates read day first, month first or both ways."""
+    return deliveries.date_order_by_file(_catalog(spark, base_dir).delivered_rows)
+
+
+def dashboard_history(spark: SparkSession, base_dir: str | Catalog) -> DataFrame:
+    """The General page's headline figures as they stood after each delivery."""
+    c = _catalog(spark, base_dir)
+    return deliveries.dashboard_history(c.raw.report_files, c.delivered_rows)
+
+
+def reporting_gaps(spark: SparkSession, base_dir: str | Catalog) -> DataFrame:
+    """Runs of days on which a reporting airport fell silent."""
+    return deliveries.reporting_gaps(_catalog(spark, base_dir).recent)
