@@ -1,18 +1,19 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
-Pages of one host share a template. Every page gives, for each container path
-(tags with their classes, digits left out), how much running text lies under it.
-Spark sums these votes per host. The deepest path that still holds most of the
-host's text wins, and every page is extracted again from that path.
+Pages of one host share a template. Spark sums per host how much running text
+lies under each container path (tags with their classes, digits left out) and how
+often a part of the template shows the same text. The deepest path that holds most
+of the host's text is the main one. Text beside it belongs to the article as well,
+such as a heading or an opening, unless the host's pages repeat it.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from aeromov.llm.textbatch import per_batch, schema_with
 from aeromov.session import new_run_dir
 
-SHARE = 0.75  # of a host's text that its winning path holds at least
+SHARE = 0.75  # of a host's text that its main path holds at least, and of a part's pages that repeat one text
 ROOT = ""
 
 TOKEN = re.compile(
@@ -129,26 +130,33 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
     return blocks
 
 
-def path_votes(blocks: list[tuple[str, str]]) -> Counter:
-    """Characters of text under every container path of a page."""
-    votes: Counter = Counter()
+def parts_of(path: str) -> Iterator[str]:
+    """The parts of a page that a block at ``path`` belongs to.
+
+    These are the loose text of its container, written with a slash at the end, and all containers around it.
+    """
+    yield f"{path}/"
+    while path != ROOT:
+        yield path
+        path = path.rpartition("/")[0]
+    yield ROOT
+
+
+def part_votes(blocks: list[tuple[str, str]]) -> dict[str, tuple[int, int]]:
+    """Characters and a hash of the text in every part of a page."""
+    votes: dict[str, tuple[int, int]] = {}
     for path, text in blocks:
-        while True:
-            votes[path] += len(text)
-            if path == ROOT:
-                break
-            path = path.rpartition("/")[0]
+        own = int.from_bytes(blake2b(text.encode(), digest_size=8).digest())
+        for part in parts_of(path):
+            size, before = votes.get(part, (0, 0))
+            votes[part] = size + len(text), hash((before, own))
     return votes
 
 
-def text_under(blocks: list[tuple[str, str]], path: str | None) -> str:
-    """The page's text under ``path``; without such a path, under the one that wins on this page alone."""
-    found = [text for at, text in blocks if path is not None and (at == path or at.startswith(f"{path}/"))]
-    if not found and blocks:
-        votes = path_votes(blocks)
-        path = max((p for p, n in votes.items() if n >= SHARE * votes[ROOT]), key=lambda p: (p.count("/"), votes[p], p))
-        found = [text for at, text in blocks if at == path or at.startswith(f"{path}/")]
-    return " ".join(found)
+def text_under(blocks: list[tuple[str, str]], repeated: Collection[str] | None) -> str:
+    """The page's text outside the ``repeated`` parts; all of it when nothing else is there."""
+    found = [text for path, text in blocks if not repeated or not any(part in repeated for part in parts_of(path))]
+    return " ".join(found or [text for _, text in blocks])
 
 
 def host_of(url: Column) -> Column:
@@ -156,33 +164,54 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1)), F.lit(""))
 
 
-def winning_paths(pages: DataFrame) -> DataFrame:
-    """One row per ``host`` with the container ``path`` that its pages agree on."""
+def repeated_parts(pages: DataFrame) -> DataFrame:
+    """One row per ``host`` with the parts beside its main path whose text its pages repeat (``repeated``)."""
 
     def start():
         def vote(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            votes: Counter = Counter()
+            rows = []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                for path, size in path_votes(text_blocks(page or "")).items():
-                    votes[host, path] += size
-            hosts, paths = zip(*votes) if votes else ((), ())
-            kinds = (pa.string(), pa.string(), pa.int64())
-            columns = (hosts, paths, list(votes.values()))
-            yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(columns, kinds)], ["host", "path", "size"])
+                votes = part_votes(text_blocks(page or ""))
+                rows += [(host, part, size, text, votes[ROOT][1]) for part, (size, text) in votes.items()]
+            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+            columns = zip(*rows) if rows else [()] * len(kinds)
+            arrays = [pa.array(v, k) for v, k in zip(columns, kinds)]
+            yield pa.RecordBatch.from_arrays(arrays, ["host", "part", "size", "text", "page"])
 
         return vote
 
-    votes = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(per_batch(start), "host string, path string, size long")
-    sums = votes.groupBy("host", "path").agg(F.sum("size").alias("size"))
-    whole = sums.where(F.col("path") == ROOT).select("host", F.col("size").alias("whole"))
-    depth = F.length("path") - F.length(F.replace("path", F.lit("/"), F.lit("")))
-    return (
-        sums.join(whole, "host")
+    spark = pages.sparkSession
+    hosts = pages.select(host_of(F.col("url")).alias("host"), "html")
+    votes = hosts.mapInArrow(per_batch(start), "host string, part string, size long, text long, page long")
+    texts = votes.groupBy("host", "part", "text").agg(
+        F.count("*").alias("pages"), F.sum("size").alias("size"), F.min("page").alias("low"), F.max("page").alias("high")
+    )
+    differ = F.col("low") != F.col("high")
+    folder = new_run_dir(spark, "page-parts")
+    # written out, as it is read three times
+    texts.groupBy("host", "part").agg(
+        F.sum("pages").alias("pages"),
+        F.sum("size").alias("size"),
+        F.max(F.struct("pages", differ.alias("differ"))).alias("top"),
+        (F.min("low") != F.max("high")).alias("differ"),
+    ).write.parquet(folder)
+    parts = spark.read.parquet(folder)
+
+    part, main = F.col("part"), F.col("best.part")
+    whole = parts.where(part == ROOT).select("host", F.col("size").alias("whole"))
+    depth = F.length("part") - F.length(F.replace("part", F.lit("/"), F.lit("")))
+    best = (
+        parts.where(~part.endswith("/"))
+        .join(whole, "host")
         .where(F.col("size") >= SHARE * F.col("whole"))
         .groupBy("host")
-        .agg(F.max(F.struct(depth.alias("depth"), "size", "path")).alias("best"))
-        .select("host", "best.path")
+        .agg(F.max(F.struct(depth.alias("depth"), "size", "part")).alias("best"))
     )
+    # copies of one page repeat its article too: loose text and parts of an article need pages that differ otherwise
+    close = part.endswith("/") | part.rlike(r"/(article|main)[./]|/(article|main)$")
+    repeats = (F.col("top.pages") >= SHARE * F.col("pages")) & F.when(close, F.col("top.differ")).otherwise(F.col("differ"))
+    of_main = (part == main) | part.startswith(F.concat(main, F.lit("/"))) | main.startswith(F.concat(part, F.lit("/")))
+    return parts.where(repeats).join(best, "host").where(~of_main).groupBy("host").agg(F.collect_list("part").alias("repeated"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -193,18 +222,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     pages without a host count as one host. Other columns are ignored.
     """
     spark = pages.sparkSession
-    # written out, so that Spark knows the size and sends the paths to the pages only where they are few
-    folder = new_run_dir(spark, "host-paths")
-    winning_paths(pages).write.parquet(folder)
+    # written out, so that Spark knows the size and sends the parts to the pages only where they are few
+    folder = new_run_dir(spark, "repeated-parts")
+    repeated_parts(pages).write.parquet(folder)
     chosen = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(spark.read.parquet(folder), "host", "left")
 
     def start():
         def extract(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            rows = zip(batch.column("html").to_pylist(), batch.column("path").to_pylist())
-            texts = pa.array([text_under(text_blocks(page or ""), path) for page, path in rows], pa.string())
+            rows = zip(batch.column("html").to_pylist(), batch.column("repeated").to_pylist())
+            texts = pa.array([text_under(text_blocks(page or ""), repeated) for page, repeated in rows], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), texts], ["page_id", "url", "text"])
 
         return extract
 
     schema = schema_with(pages.select("page_id", "url"), "text string")
-    return chosen.select("page_id", "url", "html", "path").mapInArrow(per_batch(start), schema)
+    return chosen.select("page_id", "url", "html", "repeated").mapInArrow(per_batch(start), schema)

@@ -30,6 +30,22 @@ def test_the_hosts_agreement_decides(spark):
     assert {r.page_id: r.text for r in extract_text(pages).collect()}[9] == "Short."
 
 
+def test_text_beside_the_largest_container_stays(spark):
+    body = "<div class='body'><p>{0}</p></div>"
+    article = f"<article><h1>Title {{1}}</h1><p>Opening {{1}}.</p>{body}</article><div class='box'>Box.</div>Powered by X"
+    post = f"<div class='post'><h1>Title {{1}}</h1><section>Opening {{1}}.</section>{body}</div>"
+    rows = [(i, f"http://{host}.com/", page.format(f"{WORDS} {i} " * 9, i)) for host, page in (("a", article), ("p", post)) for i in range(6)]
+    # a template that few pages of the host use, and copies of one page
+    rows += [(6, "http://a.com/", f"<div class='old'>Title 6</div><article>Opening 6.<div class='body'>{WORDS} 6</div></article>")]
+    rows += [(7, "http://copies.com/", post.format(f"{WORDS} 7 " * 9, 7))] * 4
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = extract_text(pages).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        times = 1 if r.page_id == 6 else 9
+        assert r.text == f"Title {r.page_id} Opening {r.page_id}. " + " ".join([f"{WORDS} {r.page_id}"] * times)
+
+
 def test_broken_markup():
     text = lambda page: text_under(text_blocks(page), None)
     assert text("<article><p>one<p>two</arti") == "one two"
