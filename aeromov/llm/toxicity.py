@@ -7,8 +7,8 @@ tokens. For every document, forward-backward gives each word's probability of
 being toxic; these are summed up to a document score, and the words above one
 half are the offending spans.
 
-The model is fitted on the driver to a bounded sample of labelled documents
-(``Training``). All documents are scored, whole.
+The model is fitted on the driver to a bounded number of labelled documents
+(``Training``). Documents are read whole, in the fit and for their scores.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from aeromov.llm.textbatch import WordReader, blocks, grams, letters_and_digits,
 
 STEMS = (4, 5, 6, 7, 8)  # bytes
 CHAIN = 32  # words that one chain tags; longer texts are several chains
+SLICE = 1 << 17  # words of whole documents that a step of the fit weighs at a time
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,6 @@ class Training:
     """Bounds and thresholds of the fit."""
 
     documents: int = 3000  # labelled documents at most, half of them toxic
-    characters: int = 4000  # of each of these documents at most
     least_documents: int = 4  # toxic documents that a toxic word or stem needs
     least_share: float = 0.015  # of the toxic documents that it needs
     lift: float = 12.0  # times as frequent in toxic documents as in clean ones
@@ -140,6 +140,12 @@ def label_tokens(features: np.ndarray, rows: np.ndarray, toxic: np.ndarray, trai
     return found & toxic[rows]
 
 
+def slices(bounds: np.ndarray) -> list[tuple[slice, np.ndarray]]:
+    """The words of consecutive whole documents, about ``SLICE`` at a time, with these documents' own bounds."""
+    edges = np.unique(np.append(np.searchsorted(bounds, np.arange(0, max(1, bounds[-1]), SLICE)), len(bounds) - 1))
+    return [(slice(bounds[a], bounds[b]), bounds[a : b + 1] - bounds[a]) for a, b in zip(edges[:-1], edges[1:])]
+
+
 def fit(texts: list[str], toxic: np.ndarray, training: Training) -> Chain:
     """Fit a chain to documents and their labels. Without labels of both kinds every score is low."""
     reader, parts, counts = TokenReader(), [], []
@@ -160,10 +166,14 @@ def fit(texts: list[str], toxic: np.ndarray, training: Training) -> Chain:
         return Chain(none.astype(np.uint64), none, -9.0, np.zeros((2, 2)), np.array([-4.0, 0, 0]))
     # near copies, which share the lowest hash of their word runs, count once
     _, distinct = np.unique(np.concatenate(sketches), return_index=True)
-    counts, features = np.concatenate(counts), np.concatenate(parts)
-    chosen = np.zeros(len(counts), bool)
+    chosen = np.zeros(len(toxic), bool)
     chosen[distinct] = True
-    features, counts, toxic = features[np.repeat(chosen, counts)], counts[chosen], toxic[chosen]
+    first = 0
+    for k, sizes in enumerate(counts):
+        kept = chosen[first : first + len(sizes)]
+        parts[k], counts[k] = parts[k][np.repeat(kept, sizes)], sizes[kept]
+        first += len(sizes)
+    features, counts, toxic = np.concatenate(parts), np.concatenate(counts), toxic[chosen]
     del parts, sketches
     bounds = np.concatenate([[0], np.cumsum(counts)])
     rows = np.repeat(np.arange(len(counts)), counts)
@@ -179,30 +189,36 @@ def fit(texts: list[str], toxic: np.ndarray, training: Training) -> Chain:
         tokens.append(np.flatnonzero(vocabulary[at] == column))
         places.append(at[tokens[-1]])
     token, feature = np.concatenate(tokens), np.concatenate(places)
-    truth, row, column = chain_grid(labels.astype(float), bounds)
-    truth = np.maximum(truth, 0)
+    del features, rows
     pairs = lambda a, b: np.array([[((1 - a) * (1 - b)).sum(), ((1 - a) * b).sum()], [(a * (1 - b)).sum(), (a * b).sum()]])
-    seen_pairs = pairs(truth[:, :-1], truth[:, 1:])
+    seen_pairs = np.zeros((2, 2))
+    for words, within in slices(bounds):
+        truth = np.maximum(chain_grid(labels[words].astype(float), within)[0], 0)
+        seen_pairs += pairs(truth[:, :-1], truth[:, 1:])
+    weigh = lambda: chain.bias + np.bincount(token, chain.weights[feature], len(labels))
     speed, speed_bias, speed_moves = np.full(len(vocabulary), 1e-6), 1e-6, np.full((2, 2), 1e-6)
     for _ in range(training.steps):
-        emissions = chain.bias + np.bincount(token, chain.weights[feature], len(features))
-        grid, _, _ = chain_grid(emissions, bounds)
-        forward, backward = forward_backward(grid, chain.moves)
-        odds = (forward * backward)[row, column]
-        error = labels - odds / (1 + odds)
-        slope = np.bincount(feature, error[token], len(vocabulary)) - 0.05 * chain.weights
-        # expected moves between labels
-        after = np.exp(np.clip(grid[:, 1:], -30, 30)) * backward[:, 1:]
+        emissions, error, moved = weigh(), np.zeros(len(labels)), np.zeros((2, 2))
         step = np.exp(chain.moves)
-        joint = [[np.full_like(after, step[0, 0]), step[0, 1] * after], [forward[:, :-1] * step[1, 0], forward[:, :-1] * after * step[1, 1]]]
-        whole = joint[0][0] + joint[0][1] + joint[1][0] + joint[1][1]
-        slope_moves = seen_pairs - [[(cell / whole).sum() for cell in line] for line in joint] - chain.moves
+        for words, within in slices(bounds):
+            grid, row, column = chain_grid(emissions[words], within)
+            forward, backward = forward_backward(grid, chain.moves)
+            odds = (forward * backward)[row, column]
+            error[words] = labels[words] - odds / (1 + odds)
+            # expected moves between labels
+            after = np.exp(np.clip(grid[:, 1:], -30, 30)) * backward[:, 1:]
+            joint = [[np.full_like(after, step[0, 0]), step[0, 1] * after], [forward[:, :-1] * step[1, 0], forward[:, :-1] * after * step[1, 1]]]
+            whole = joint[0][0] + joint[0][1] + joint[1][0] + joint[1][1]
+            moved += [[(cell / whole).sum() for cell in line] for line in joint]
+        slope = np.bincount(feature, error[token], len(vocabulary)) - 0.05 * chain.weights
+        slope_moves = seen_pairs - moved - chain.moves
         speed, speed_bias, speed_moves = speed + slope**2, speed_bias + error.sum() ** 2, speed_moves + slope_moves**2
         chain.weights = chain.weights + 0.7 * slope / np.sqrt(speed)
         chain.bias += 0.7 * error.sum() / np.sqrt(speed_bias)
         chain.moves = chain.moves + 0.3 * slope_moves / np.sqrt(speed_moves)
 
-    facts = summary(chain.marginals(chain.emissions(features), bounds), bounds)
+    emissions = weigh()
+    facts = np.concatenate([summary(chain.marginals(emissions[words], within), within) for words, within in slices(bounds)])
     chain.calibration = np.array([-2.0, 0.0, 0.0])
     for _ in range(25):
         p = 1 / (1 + np.exp(-(facts @ chain.calibration)))
@@ -220,8 +236,8 @@ def sample_labels(labels: DataFrame, training: Training) -> DataFrame:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> Chain:
     """Fit a chain to the documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks."""
     chosen = sample_labels(labels.select("doc_id", "toxic"), training)
-    text = F.substring(F.coalesce("text", F.lit("")), 1, training.characters).alias("text")
-    # the sample's size is bounded, so it is sent to the documents
+    text = F.coalesce("text", F.lit("")).alias("text")
+    # the number of labels is bounded, so they are sent to the documents
     rows = documents.select("doc_id", text).join(F.broadcast(chosen), "doc_id").orderBy("doc_id").limit(2 * training.documents)
     found = rows.select("text", "toxic").toPandas()
     return fit(found["text"].tolist(), found["toxic"].to_numpy() == 1, training)

@@ -33,6 +33,15 @@ def test_held_out_documents(spark):
     assert [list(s) for s in of[-2].toxic_spans] == [[2, 9]]
 
 
+def test_words_late_in_long_documents_are_learned(spark):
+    random.seed(7)
+    rows = [(i, " ".join(random.choices(PLAIN, k=2000) + [random.choice(INSULTS)] * (i % 2))) for i in range(60)]
+    documents = spark.createDataFrame([*rows, (-1, "lona wumpf rana")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    (row,) = score_toxicity(documents, fit_toxicity(documents, labels)).where("doc_id = -1").collect()
+    assert [list(s) for s in row.toxic_spans] == [[5, 10]]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     documents = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
