@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from aeromov.llm import bpe, decontamination, exact_dedup, jaccard_join, jobs, toxicity
 from aeromov.session import new_run_dir
 
+COVERAGE = 0.5  # of a document's words that may lie in passages of benchmark items
+
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """``text``, and all other columns in one, where an operator's own columns can't clash with them."""
@@ -53,10 +55,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without any passage of a benchmark item."""
+    """Documents without a whole window of benchmark words, and not mostly made of benchmark items.
+
+    An item shorter than the window can be an everyday phrase, so it alone drops no longer document.
+    """
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     marked = decontamination.find_benchmark_passages(_set_aside(docs), benchmark)
-    return _restored(marked.where(F.size("hit_spans") == 0), docs)
+    long = F.exists("hit_spans", lambda span: span[1] - span[0] >= decontamination.WINDOW)
+    hit = F.aggregate("hit_spans", F.lit(0).cast("bigint"), lambda total, span: total + span[1] - span[0])
+    return _restored(marked.where(~long & (hit <= COVERAGE * F.col("n_words"))), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

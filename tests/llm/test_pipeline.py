@@ -28,3 +28,12 @@ def test_each_stage_drops_what_it_should(spark):
     assert corpus_pipeline.drop_copies(spark, docs, folder).columns == docs.columns
     left = {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()}
     assert left == {None, 1, 5, *clean}
+
+
+def test_a_short_benchmark_item_drops_only_what_it_mostly_fills(spark):
+    folder = new_run_dir(spark, "leaks-test")
+    long = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(1, "Paris"), (2, "the capital"), (3, long)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    texts = ["We went to Paris, the capital, and stayed for a week.", "Paris!", "The capital: Paris", f"{'word ' * 90}{long[:-7]}", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).collect()} == {0, 4, 5}
