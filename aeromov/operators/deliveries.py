@@ -54,7 +54,8 @@ def dashboard_history(report_files: DataFrame, rows: DataFrame) -> DataFrame:
     """The headline figures as they stood after each delivery.
 
     A delivery adds its own figures and takes back those of the one it replaced, so the
-    totals run along the deliveries. That last step orders one row per delivered file.
+    totals run along the deliveries: along the days first, then within each day. So no task
+    orders more than one row per day, or the files of one day.
     """
     figures = rows.groupBy("file_id").agg(
         F.count("flight_date").alias("flights"), F.sum("pax").alias("pax"), F.count("pax").alias("n_pax")
@@ -63,10 +64,16 @@ def dashboard_history(report_files: DataFrame, rows: DataFrame) -> DataFrame:
     files = files.join(figures, "file_id", "left").fillna(0, ["flights", "pax", "n_pax"])
     order = ["delivered_at", "file_id"]
     slice_ = Window.partitionBy("source", "dataset").orderBy(*order)
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    of_day = Window.partitionBy("day").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     change = lambda name: F.col(name) - F.lag(name, 1, 0).over(slice_)
-    changes = files.select("file_id", "delivered_at", *(change(c).alias(c) for c in ("flights", "pax", "n_pax")))
-    totals = changes.select(*order, *(F.sum(c).over(so_far).alias(c) for c in ("flights", "pax", "n_pax")))
+    names = ("flights", "pax", "n_pax")
+    changes = files.select(*order, F.to_date("delivered_at").alias("day"), *(change(c).alias(c) for c in names))
+    days = changes.groupBy("day").agg(*(F.sum(c).alias(c) for c in names))
+    starts = days.select(F.col("day").alias("start_day"), *(F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(f"start_{c}") for c in names))
+    totals = changes.join(starts, F.col("day").eqNullSafe(F.col("start_day"))).select(
+        *order, *((F.col(f"start_{c}") + F.sum(c).over(of_day)).alias(c) for c in names)
+    )
     return totals.select(
         "file_id", "delivered_at", "flights", F.col("pax").alias("total_pax"),
         round2(F.when(F.col("n_pax") > 0, F.col("pax") / F.col("n_pax"))).alias("avg_pax"),

@@ -1,6 +1,7 @@
 """Reports on deliveries, on made-up files with answers worked out by hand."""
 
 import datetime as dt
+import re
 
 import duckdb
 import pytest
@@ -50,6 +51,21 @@ def test_history(spark, catalog):
     assert rows_of(history) == [(1, 3, 36.0, 9.0), (2, 5, 43.0, 8.6), (3, 3, 12.0, 4.0), (4, 1, 5.0, 2.5)]
 
 
+def test_history_orders_days_and_the_files_of_a_day(spark):
+    at = lambda day, hour: dt.datetime(2023, 1, day, hour)
+    files = [(1, "a", "x", at(1, 5)), (2, "b", "x", at(1, 5)), (3, "a", "x", at(1, 7)), (4, "c", "x", at(2, 1)), (5, "b", "x", at(4, 0))]
+    rows = [(file, dt.date(2022, 1, 1), float(pax)) for file, pax in ((1, 10), (1, 20), (2, 3), (3, 5), (4, 1), (4, 1))]
+    history = deliveries.dashboard_history(
+        spark.createDataFrame(files, "file_id long, source string, dataset string, delivered_at timestamp"),
+        spark.createDataFrame(rows, "file_id long, flight_date date, pax double"),
+    )
+    got = sorted((r.file_id, r.flights, r.total_pax) for r in history.collect())
+    assert got == [(1, 2, 30.0), (2, 3, 33.0), (3, 2, 8.0), (4, 4, 10.0), (5, 3, 7.0)]
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    unpartitioned = re.findall(r"windowspecdefinition\((\w+#\d+L? ASC.*?)specifiedwindowframe", plan)
+    assert unpartitioned and not any("file_id" in order for order in unpartitioned)
+
+
 def test_gaps(spark, data_root):
     folder = data_root / "sf0.001"
     connection = duckdb.connect()
