@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromov.llm import bpe, decontamination, exact_dedup, html_text, jaccard_join, substring_dedup, token_counts, toxicity, url_filter, web_archive
+from aeromov.functions.running import with_running_totals
+from aeromov.llm import (
+    bpe,
+    collocations,
+    decontamination,
+    exact_dedup,
+    html_text,
+    jaccard_join,
+    mixing,
+    substring_dedup,
+    token_counts,
+    toxicity,
+    url_filter,
+    web_archive,
+)
 from aeromov.session import new_run_dir
 
 URL_RULES = [
@@ -114,3 +128,22 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources takes of each document, repeats counted.
+
+    In code-point order, null last, the sources weigh 1, 2, 3, 1, 2, 3 and so on.
+    """
+    documents = _table(spark, folder, "documents")
+    sources = with_running_totals(documents.select("source").distinct(), [F.asc_nulls_last("source")], before=F.lit(1))
+    mix = mixing.mix_sources(documents, sources.select("source", (F.col("before") % 3 + 1).alias("weight")))
+    taken = mix.runs.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    return mix.documents.join(taken, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return collocations.find_collocations(_table(spark, folder, "documents"))
