@@ -21,14 +21,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeromov.llm.hash_table import table_of_counts
 from aeromov.llm.textbatch import WordReader, blocks, grams, lower_ascii, mixed, not_white_space, per_batch
 from aeromov.session import new_run_dir
 
 SHINGLE = 5
 PERCENT = 80  # least similarity
-COMMON = 400_000  # shingles whose frequency is known to all tasks; the others count as rare
+COUNT_BITS = 22  # of the places in the table that counts shingles
+MOST_COUNTED = 2**20 - 1
 ORDERS = (0x51ED270B9F1D6C3A, 0x2545F4914F6CDD1D)
 PIVOTS = 4
+MOST_TURNS = 100  # the number of turns grows with the logarithm of the longest chain of links
 
 
 def shingle_sets(words: WordReader, data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,15 +47,12 @@ def shingle_sets(words: WordReader, data: np.ndarray, offsets: np.ndarray, size:
     return hashes, np.searchsorted(rows, np.arange(len(offsets)))
 
 
-def prefixes(hashes: np.ndarray, bounds: np.ndarray, common: tuple[np.ndarray, np.ndarray], order: int, percent: int) -> pa.Array:
+def prefixes(hashes: np.ndarray, bounds: np.ndarray, seen: np.ndarray, order: int, percent: int) -> pa.Array:
     """The first shingles of each row under an order: two similar rows share at least one."""
     counts = np.diff(bounds)
     rows = np.repeat(np.arange(len(counts)), counts)
-    rank = np.zeros(len(hashes), np.uint64)
-    if len(common[0]):
-        at = np.minimum(np.searchsorted(common[0], hashes), len(common[0]) - 1)
-        rank = np.where(common[0][at] == hashes, common[1][at], 0).astype(np.uint64)
-    key = (np.minimum(rank, np.uint64(2**20 - 1)) << np.uint64(44)) | (mixed(hashes ^ np.uint64(order)) >> np.uint64(20))
+    rank = seen[hashes >> np.uint64(65 - len(seen).bit_length())].astype(np.uint64)
+    key = (rank << np.uint64(44)) | (mixed(hashes ^ np.uint64(order)) >> np.uint64(20))
     ordered = hashes[np.lexsort((key, rows))]
     sizes = np.where(counts > 0, counts - -(-counts * percent // 100) + 1, 0)
     kept = np.arange(len(hashes)) - np.repeat(bounds[:-1], counts) < np.repeat(sizes, counts)
@@ -75,31 +75,17 @@ def set_keys(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return keys
 
 
-def common_shingles(documents: DataFrame, size: int, keep: int = COMMON) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles, sorted by hash, with how often they were seen.
+def shingle_counts(documents: DataFrame, size: int, bits: int = COUNT_BITS) -> np.ndarray:
+    """How many documents have a shingle of each place in a table of ``2 ** bits`` places.
 
-    Counts leave out what occurs in fewer than three documents of a batch, so they are
-    lower than the true ones. They only decide the order of shingles, never a result.
+    Several shingles share a place. The counts only decide the order of shingles, never a result.
     """
 
     def start():
         words = WordReader(lower_ascii(), not_white_space())
+        return lambda batch, data, offsets: shingle_sets(words, data, offsets, size)[0]
 
-        def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            found = [shingle_sets(words, data, offsets, size)[0] for _, data, offsets in blocks(batch.column("text"))]
-            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-            often = counts > 2
-            columns = [pa.array(hashes[often].view(np.int64)), pa.array(counts[often])]
-            yield pa.RecordBatch.from_arrays(columns, ["shingle", "documents"])
-
-        return count
-
-    seen = documents.select("text").mapInArrow(per_batch(start), "shingle long, documents long")
-    most = seen.groupBy("shingle").agg(F.sum("documents").alias("documents")).orderBy(F.desc("documents"), "shingle").limit(keep)
-    table = most.toPandas()
-    hashes = table["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], table["documents"].to_numpy(np.int64)[order]
+    return table_of_counts(documents.select("text"), bits, start, lambda counts: np.minimum(counts, MOST_COUNTED).astype(np.uint32))
 
 
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
@@ -111,7 +97,7 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """
     spark = links.sparkSession
     state = None
-    for turn in range(100):
+    for turn in range(MOST_TURNS):
         both = links.select("a", "b").union(links.select("b", "a")).where("a != b")
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b").distinct()
@@ -123,6 +109,8 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         if now == state:
             break
         state = now
+    else:
+        raise RuntimeError(f"the links still change after {MOST_TURNS} turns")
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
 
 
@@ -142,7 +130,7 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE, percent: int = PER
     spark = documents.sparkSession
     folder = new_run_dir(spark, "similar")
     documents = documents.select("doc_id", "text")
-    common = spark.sparkContext.broadcast(common_shingles(documents, size))
+    seen = spark.sparkContext.broadcast(shingle_counts(documents, size))
 
     def keep(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
@@ -155,7 +143,7 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE, percent: int = PER
             for first, data, offsets in blocks(batch.column("text")):
                 hashes, bounds = shingle_sets(words, data, offsets, size)
                 columns = [*map(pa.array, (np.diff(bounds), *set_keys(hashes, bounds)))]
-                columns += [prefixes(hashes, bounds, common.value, order, percent) for order in ORDERS]
+                columns += [prefixes(hashes, bounds, seen.value, order, percent) for order in ORDERS]
                 ids = batch.column("doc_id").slice(first, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "n", "k1", "k2", "prefix", "second"])
 
