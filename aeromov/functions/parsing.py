@@ -113,6 +113,11 @@ def parse_day_first(text) -> Column:
     return F.make_date(year_ok, month_ok, day_ok)
 
 
+def parse_month_first(text) -> Column:
+    """A date written month/day/four-digit year; otherwise as ``parse_day_first``."""
+    return parse_day_first(F.regexp_replace(_col(text), r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "$2/$1/$3"))
+
+
 # Integer text: optional sign and digits; decimal text additionally allows a
 # '.' point, an exponent and surrounding white space. Anything else, such as a
 # decimal comma ('12,5'), 'inf' or 's/d', is not a number.

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromov.functions.formatting import count_where, round2
-from aeromov.functions.parsing import parse_day_first
+from aeromov.functions.joins import broadcast_if_small
+from aeromov.functions.parsing import parse_day_first, parse_month_first
+from aeromov.sources.reports import DEFAULT_FILE_BROADCAST_ROWS
+
+DATE_ORDERS = ("day_first", "month_first", "by_file")
 
 
 def late_row_report(report_files: DataFrame, rows: DataFrame) -> DataFrame:
@@ -37,8 +41,7 @@ def date_order_by_file(rows: DataFrame) -> DataFrame:
     ``rows`` must hold the date's text as ``raw_date``.
     """
     text = F.col("raw_date")
-    swapped = F.regexp_replace(text, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "$2/$1/$3")
-    dates = rows.select("file_id", "dataset", "raw_date", parse_day_first(text).alias("d"), parse_day_first(swapped).alias("m"))
+    dates = rows.select("file_id", "dataset", "raw_date", parse_day_first(text).alias("d"), parse_month_first(text).alias("m"))
     day, month = F.col("d").isNotNull(), F.col("m").isNotNull()
     return dates.groupBy("file_id", "dataset").agg(
         count_where(day & ~month).alias("day_first"),
@@ -50,6 +53,24 @@ def date_order_by_file(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_date_order(rows: DataFrame, date_order: str, broadcast_rows: int = DEFAULT_FILE_BROADCAST_ROWS) -> DataFrame:
+    """``rows`` with ``flight_date`` read from ``raw_date``, its text, in one of the ``DATE_ORDERS``.
+
+    ``by_file`` settles the order for each file from all its rows: month first if more of
+    its dates can be read only that way than only day first. All its dates are then read
+    so, and become null where they are no date in that order.
+    """
+    if date_order not in DATE_ORDERS:
+        raise ValueError(f"date_order must be one of {', '.join(DATE_ORDERS)}")
+    if date_order != "by_file":
+        parse = parse_day_first if date_order == "day_first" else parse_month_first
+        return rows.withColumn("flight_date", parse("raw_date"))
+    month_first = date_order_by_file(rows).where("month_first > day_first").select("file_id", F.lit(True).alias("month_first"))
+    ordered = rows.join(broadcast_if_small(month_first, broadcast_rows), "file_id", "left")
+    date = F.when(F.col("month_first"), parse_month_first("raw_date")).otherwise(F.col("flight_date"))
+    return ordered.withColumn("flight_date", date).select(rows.columns)
+
+
 def dashboard_history(report_files: DataFrame, rows: DataFrame) -> DataFrame:
     """The headline figures as they stood after each delivery.
 

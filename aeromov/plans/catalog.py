@@ -20,17 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromov.functions.joins import broadcast_if_small
+from aeromov.operators.deliveries import with_date_order
 from aeromov.operators.grain import movement_grain
 from aeromov.operators.scopes import RECENT_FLOOR, recent_flights
 from aeromov.plans import tables
 from aeromov.sources import directory as directory_source
 from aeromov.sources import reports
+from aeromov.sources.files import DIRECTORY_COLUMNS, read_report_folder
 from aeromov.sources.raw import RawTables
 
 
 # Directory rows up to which the first-per-code lookup is broadcast (a row is
 # about 200 bytes, so this keeps the broadcast under roughly 50 MB).
 DIRECTORY_BROADCAST_ROWS = 250_000
+RAW_DIRECTORY_SCHEMA = ", ".join(["row_no bigint", *(f"{name} string" for name in DIRECTORY_COLUMNS)])
 
 
 class Catalog:
@@ -62,6 +65,15 @@ class Catalog:
         directory = tables.read_published(spark, tables_dir, "conform_airport_directory")
         return cls(RawTables.read(spark, base_dir), movements=movements, directory=directory, **kwargs)
 
+    @classmethod
+    def of_report_folder(cls, spark: SparkSession, root: str, layout: dict | None = None, **kwargs) -> "Catalog":
+        """The catalog of a folder of report files as they were delivered, without an airport directory.
+
+        ``layout`` says how the files are named; see ``read_report_folder``.
+        """
+        report_files, report_lines = read_report_folder(spark, root, **(layout or {}))
+        return cls(RawTables(report_files, report_lines, spark.createDataFrame([], RAW_DIRECTORY_SCHEMA)), **kwargs)
+
     # --- per-file tables -------------------------------------------------
     @cached_property
     def file_count(self) -> int:
@@ -109,6 +121,14 @@ class Catalog:
             keep_raw=True, file_count=self.file_count, status=self.file_status,
         )
 
+    def movements_by_date_order(self, date_order: str) -> DataFrame:
+        """M with its dates read day first, month first, or in the order that each file uses."""
+        rows = reports.conform_reports(
+            self.raw.report_files, self.raw.report_lines, extras=self.extras, broadcast_rows=self.broadcast_rows,
+            keep_raw=True, file_count=self.file_count, status=self.file_status,
+        )
+        return with_date_order(rows, date_order, self.broadcast_rows).drop(*reports.RAW_TEXT_COLUMNS)
+
     @cached_property
     def delivered_rows(self) -> DataFrame:
         """The conformed rows of every loadable delivery, superseded ones too, with their raw texts."""

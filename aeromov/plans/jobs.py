@@ -33,6 +33,19 @@ def conform_reports(spark: SparkSession, base_dir: str | Catalog) -> DataFrame:
     return _catalog(spark, base_dir).movements
 
 
+def conform_by_date_order(spark: SparkSession, base_dir: str | Catalog, date_order: str = "by_file") -> DataFrame:
+    """M from files that write their dates in different orders; by default each file's lines settle its own."""
+    return _catalog(spark, base_dir).movements_by_date_order(date_order)
+
+
+def load_report_folder(spark: SparkSession, root: str, date_order: str = "day_first", layout: dict | None = None) -> DataFrame:
+    """The movements in the report files below ``root``, as the folder is now.
+
+    Files that don't load are left out; ``load_status`` on ``Catalog.of_report_folder`` says why.
+    """
+    return Catalog.of_report_folder(spark, root, layout).movements_by_date_order(date_order).drop("file_id", "line_no")
+
+
 def conform_airport_directory(spark: SparkSession, base_dir: str | Catalog) -> DataFrame:
     """The conformed airport directory D."""
     return _catalog(spark, base_dir).directory

@@ -12,7 +12,7 @@ validation, conformance and analyses run on files as they arrive:
   ``line_no``. Files are read as text split into blocks, so a large file is
   read by many tasks; line numbers come from per-block line counts turned
   into per-file offsets (one small row per block), never from gathering a
-  file's lines into one task.
+  file's lines into one task. A line break inside quotes belongs to its field.
 * ``airport_directory`` – the airport file's rows with their ``row_no``,
   fields bound to the file's own header.
 
@@ -45,7 +45,7 @@ DIRECTORY_COLUMNS = ("local", "oaci", "iata", "tipo", "denominacion", "latitud",
 def numbered_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     """Every physical line of the files under ``path`` with its 0-based position in its file.
 
-    Columns: ``file_path``, ``position``, ``line``. Within a block (file
+    Columns: ``file_path``, ``block``, ``position``, ``line``. Within a block (file
     split) rows keep file order and their generated ids are consecutive, so
     a line's position is its block's offset plus its rank in the block; the
     offsets are running sums of the blocks' line counts in file order.
@@ -65,12 +65,39 @@ def numbered_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     offsets = broadcast_if_small(offsets.select("file_path", "block", "_first", "_offset"), BLOCK_BROADCAST_ROWS)
     return text.join(offsets, ["file_path", "block"]).select(
-        "file_path", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("position"), "line"
+        "file_path", "block", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("position"), "line"
     )
 
 
+def numbered_records(lines: DataFrame) -> DataFrame:
+    """The records of ``lines`` (see ``numbered_lines``): a line break inside quotes doesn't end one.
+
+    Columns: ``file_path``, ``position`` (of the record's first line), ``line``. Quotes open
+    and close at lines with an odd number of them, and only these are numbered: within their
+    block, on from the number in the blocks before. So a record can cross blocks, and no task
+    holds a whole file. A quote that is never closed is text, and ends with its line.
+    """
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    turns = lines.where(quotes % 2 == 1).select("file_path", "block", "position")
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = turns.groupBy("file_path", "block").agg(F.count("*").alias("n"))
+    starts = starts.select("file_path", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    rank = F.row_number().over(Window.partitionBy("file_path", "block").orderBy("position")) + F.col("before") - 1
+    pairs = turns.join(starts, ["file_path", "block"]).withColumn("pair", (rank / 2).cast("long")).groupBy("file_path", "pair")
+    spans = pairs.agg(F.min("position").alias("first"), F.max("position").alias("last")).where("first < last")
+    inside = spans.select("file_path", "first", F.explode(F.sequence("first", "last")).alias("position"))
+    inside = broadcast_if_small(inside, BLOCK_BROADCAST_ROWS)
+
+    marked = lines.join(inside, ["file_path", "position"], "left")
+    ordered = F.array_sort(F.collect_list(F.struct("position", "line")))
+    joined = marked.where("first is not null").groupBy("file_path", F.col("first").alias("position")).agg(
+        F.array_join(ordered["line"], "\n").alias("line")
+    )
+    return marked.where("first is null").select("file_path", "position", "line").unionByName(joined)
+
+
 def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """Every file under ``root`` matching ``glob``: ``path``, ``length``, ``modificationTime``.
+    """Every file under ``root`` matching ``glob``: ``path``, ``name`` with its folder, ``folders`` below ``root``, ``length``, ``modificationTime``.
 
     Listed with the Hadoop file system of the session's configuration (the
     same storage access Spark's readers use). Zero-length files are included:
@@ -81,16 +108,18 @@ def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(hadoop_conf)
-    rows = []
+    rows, above = [], fs.makeQualified(base).depth()
     entries = fs.listFiles(base, True)
     while entries.hasNext():
         status = entries.next()
         path = status.getPath()
         if fnmatch.fnmatchcase(path.getName(), glob):
-            rows.append((path.toString(), int(status.getLen()),
+            # written as Spark's readers name their input files
+            parts = path.toString().split("/")
+            rows.append((path.toUri().toString().replace(":///", ":/", 1), "/".join(parts[-2:]), parts[above - path.depth() : -1], int(status.getLen()),
                          dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
                          .replace(tzinfo=None)))
-    return spark.createDataFrame(rows, "path string, length bigint, modificationTime timestamp_ntz")
+    return spark.createDataFrame(rows, "path string, name string, folders array<string>, length bigint, modificationTime timestamp_ntz")
 
 
 def _strip_bom(c):
@@ -98,30 +127,31 @@ def _strip_bom(c):
 
 
 def read_report_folder(spark: SparkSession, root: str, datasets: dict | None = None,
-                       dataset_pattern: str = DEFAULT_DATASET_PATTERN, glob: str = "*.csv"):
+                       dataset_pattern: str = DEFAULT_DATASET_PATTERN, glob: str = "*.csv", by_folder: bool = False):
     """The ``report_files`` and ``report_lines`` tables of a folder of delivered report files.
 
     ``datasets`` maps a file name (``source/name``) to its report dataset;
-    without it the dataset is the year found in the file name. A file that was
-    overwritten counts as a new delivery, which replaces the earlier one.
+    without it the dataset is the year found in the file name. With ``by_folder``, files
+    lie in ``source/dataset/`` below ``root`` instead. A file that was overwritten counts as a new delivery, which replaces the earlier one.
     """
     listing = list_files(spark, root, glob)
-    parts = F.split("path", "/")
-    name = F.concat_ws("/", F.element_at(parts, -2), F.element_at(parts, -1))
-    if datasets:
+    source, name = F.substring_index("name", "/", 1), F.col("name")
+    if by_folder:
+        source, dataset = F.get("folders", F.lit(0)), F.get("folders", F.lit(1))
+    elif datasets:
         mapping = F.create_map(*[F.lit(x) for kv in datasets.items() for x in kv])
         dataset = mapping[name]
     else:
-        dataset = F.regexp_extract(F.element_at(parts, -1), dataset_pattern, 1)
+        dataset = F.regexp_extract(F.substring_index("name", "/", -1), dataset_pattern, 1)
     files = listing.select(
         F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-        F.element_at(parts, -2).alias("source"),
+        source.alias("source"),
         dataset.alias("dataset"),
         name.alias("file_name"),
         F.col("modificationTime").alias("delivered_at"),
         "path",
     )
-    lines = numbered_lines(spark, root, glob)
+    lines = numbered_records(numbered_lines(spark, root, glob))
     headers = lines.where(F.col("position") == 0).select(
         F.col("file_path").alias("path"), _strip_bom(F.col("line")).alias("header")
     )
@@ -139,7 +169,7 @@ def read_airport_file(spark: SparkSession, path: str) -> DataFrame:
     Values are kept as text exactly as written (an empty field is an empty
     string); fields the header lacks are null.
     """
-    lines = numbered_lines(spark, path)
+    lines = numbered_records(numbered_lines(spark, path))
     header = lines.where(F.col("position") == 0).select(
         F.col("file_path"), P.header_names(_strip_bom(F.col("line"))).alias("names")
     )

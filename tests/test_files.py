@@ -94,3 +94,19 @@ def test_airport_file_rows_bound_by_header(spark, tmp_path):
     rows = {r["row_no"]: r for r in folder.read_airport_file(spark, str(path)).collect()}
     assert rows[1]["denominacion"] == 'Puerto "Alfa"; Norte' and rows[1]["local"] == "AAA"
     assert rows[2]["latitud"] == "" and rows[2]["longitud"] == "-31.25" and rows[2]["uso"] is None
+
+
+def test_line_breaks_inside_quotes_cross_blocks(spark, tmp_path, small_splits):
+    # made-up report whose long quoted fields run over several 2,048-byte blocks
+    root = tmp_path / "deliveries" / "upload 1"
+    root.mkdir(parents=True)
+    long = "\n".join(f"línea {i}; ""sin fin""" for i in range(400))
+    rows = ['01/01/2021;"A;\n\nB"', f'02/01/2021;"{long}"', "03/01/2021;plain", '04/01/2021;"x"";\n""y"', '05/01/2021;never "closed', "06/01/2021;last"]
+    (root / "año 2021+.csv").write_text("\n".join(["Fecha;Aeropuerto", *rows]) + "\n", encoding="utf-8")
+    report_files, report_lines = folder.read_report_folder(spark, str(tmp_path / "deliveries"))
+    assert [(r.source, r.dataset, r.file_name, r.header) for r in report_files.collect()] == [
+        ("upload 1", "2021", "upload 1/año 2021+.csv", "Fecha;Aeropuerto")
+    ]
+    assert [r.line for r in report_lines.orderBy("line_no").collect()] == rows
+    airports = [r.airport for r in reports.conform_reports(report_files, report_lines).orderBy("line_no").collect()]
+    assert airports == ["A;\n\nB", long, "plain", 'x";\n"y', 'never "closed', "last"]
