@@ -341,11 +341,16 @@ FROM b LEFT JOIN b p ON p.month = strftime(CAST(b.month || '-01' AS DATE) - INTE
 def hour_of_day(time_text) -> Column:
     """Hour 0-23 of a time written H:mm or HH:mm; null for any other text."""
     t = F.col(time_text) if isinstance(time_text, str) else time_text
-    shaped = F.when(t.rlike(r"^[0-9]{1,2}:[0-5][0-9]$"), t)
+    shaped = F.when(t.rlike(r"^[0-9]{1,2}:[0-5][0-9]\z"), t)
     hour = F.get(F.split(shaped, ":"), 0).try_cast("int")
     return F.when(hour.between(0, 23), hour)
 
 
+def minute_of_day(time_text: str) -> Column:
+    """Minute 0-1439 of a time written H:mm or HH:mm; null for any other text."""
+    return hour_of_day(time_text) * 60 + F.substring_index(time_text, ":", -1).try_cast("int")
+
+
 def hourly_movement_profile(recent: DataFrame) -> DataFrame:
     """Movements per (reporting airport, hour of day): the daily peak profile of each airport.
 

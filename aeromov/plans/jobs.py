@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromov.operators import airports, deliveries, options, quality, routes, scopes, sketches, traffic
+from aeromov.operators import airports, deliveries, flights, options, quality, routes, scopes, sketches, traffic
 from aeromov.plans import pages
 from aeromov.plans.catalog import Catalog
 from aeromov.sources import reports
@@ -433,3 +433,21 @@ def dashboard_history(spark: SparkSession, base_dir: str | Catalog) -> DataFrame
 def reporting_gaps(spark: SparkSession, base_dir: str | Catalog) -> DataFrame:
     """Runs of days on which a reporting airport fell silent."""
     return deliveries.reporting_gaps(_catalog(spark, base_dir).recent)
+
+
+# --- flights ----------------------------------------------------------------
+
+def flight_legs(spark: SparkSession, base_dir: str | Catalog, max_hours: int = 6) -> DataFrame:
+    """Each flight once: its take-off joined with its landing at the other end."""
+    return flights.flight_legs(_catalog(spark, base_dir).movements, max_hours)
+
+
+def transfer_opportunities(spark: SparkSession, base_dir: str | Catalog) -> DataFrame:
+    """Changes from a landing to an onward flight, per airport and month since the floor date."""
+    return flights.transfer_opportunities(_catalog(spark, base_dir).recent)
+
+
+def passenger_kilometres(spark: SparkSession, base_dir: str | Catalog) -> DataFrame:
+    """Flights, kilometres and passenger-kilometres per airline and month since the floor date."""
+    c = _catalog(spark, base_dir)
+    return flights.passenger_kilometres(c.recent, c.first_airports)

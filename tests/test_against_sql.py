@@ -7,7 +7,7 @@ of the Spark code (see aeromov/sources/conformed_tables.sql).
 import duckdb
 import pytest
 
-from aeromov.operators import airports, options, quality, routes, scopes, traffic
+from aeromov.operators import airports, flights, options, quality, routes, scopes, traffic
 from aeromov.plans import jobs
 from aeromov.sources import directory, reference_statement, reports
 
@@ -81,6 +81,7 @@ CASES = {
     "unknown_airport_codes": (jobs.unknown_airport_codes, quality.UNKNOWN_AIRPORT_CODES_SQL),
     "restatement_diff": (jobs.restatement_diff, quality.RESTATEMENT_DIFF_SQL),
     "data_quality_profile": (jobs.data_quality_profile, quality.DATA_QUALITY_PROFILE_SQL),
+    "transfer_opportunities": (jobs.transfer_opportunities, flights.TRANSFER_OPPORTUNITIES_SQL),
 }
 
 # Queries that read the directory are also run on the copy of the tables with
