@@ -65,6 +65,17 @@ class Catalog:
         directory = tables.read_published(spark, tables_dir, "conform_airport_directory")
         return cls(RawTables.read(spark, base_dir), movements=movements, directory=directory, **kwargs)
 
+    @classmethod
+    def of_run(cls, spark: SparkSession, tables_dir: str, run_id: str, **kwargs) -> "Catalog":
+        """The catalog on the conformed tables that one run published, whatever later runs publish.
+
+        It never looks at the delivery folder, so analyses of raw lines can't use it.
+        """
+        read = lambda name, text=(): tables.read_published(spark, tables_dir, name, text, run_id)
+        directory = read("conform_airport_directory")
+        raw = RawTables(read("load_status"), None, directory.select(F.col("source_order").alias("row_no"), F.col("code").alias("local")))
+        return cls(raw, movements=read("conform_reports", ["dataset"]), directory=directory, **kwargs)
+
     @classmethod
     def of_report_folder(cls, spark: SparkSession, root: str, layout: dict | None = None, **kwargs) -> "Catalog":
         """The catalog of a folder of report files as they were delivered, without an airport directory.

@@ -35,6 +35,21 @@ def publish_quarantine(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     return tables.read_published(spark, out_dir, "invalid_dates")
 
 
+def publish_conformed(spark: SparkSession, raw_catalog: Catalog, root: str, run_id: str) -> list[tuple[str, str, int]]:
+    """Write the load status, the movements and the directory and commit them together: (name, path, rows) of each."""
+    # The per-file status (one row per delivered file) feeds both the load
+    # status and the conformance; keeping it saves a second pass over the lines.
+    status = raw_catalog.file_status.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parts = (("load_status", raw_catalog.load_status, None), ("conform_reports", raw_catalog.movements, ["dataset"]),
+                 ("conform_airport_directory", raw_catalog.directory, None))
+        written = [(name, *tables.write_version(df, root, name, run_id, by)) for name, df, by in parts]
+    finally:
+        status.unpersist()
+    tables.commit(spark, root, run_id, written)
+    return written
+
+
 def refresh_all_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         run_id: str | None = None) -> DataFrame:
     """Rebuild all tables with default parameters; returns one (name, rows) row per table written.
@@ -44,24 +59,9 @@ def refresh_all_reports(spark: SparkSession, base_dir: str, out_dir: str | None
     root = out_dir or f"{shared_dir(spark)}/aeromov-tables"
     run_id = run_id or tables.new_run_id()
     raw_catalog = Catalog.open(spark, base_dir, discover_extras=True)
-    written: list[tuple[str, str, int]] = []
-
-    def put(name: str, df: DataFrame, partition_by=None) -> str:
-        path, rows = tables.write_version(df, root, name, run_id, partition_by)
-        written.append((name, path, rows))
-        return path
-
-    # The per-file status (one row per delivered file) feeds both the load
-    # status and the conformance; keeping it saves a second pass over the lines.
-    status = raw_catalog.file_status.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        put("load_status", raw_catalog.load_status)
-        movements_path = put("conform_reports", raw_catalog.movements, partition_by=["dataset"])
-    finally:
-        status.unpersist()
-    directory_path = put("conform_airport_directory", raw_catalog.directory)
-    tables.commit(spark, root, run_id, written)
+    written = publish_conformed(spark, raw_catalog, root, run_id)
     committed = len(written)
+    _, movements_path, directory_path = (path for _, path, _ in written)
 
     movements = spark.read.schema(raw_catalog.movements.schema).parquet(movements_path).select(
         *raw_catalog.movements.columns
@@ -73,7 +73,7 @@ def refresh_all_reports(spark: SparkSession, base_dir: str, out_dir: str | None
     try:
         for page in pages.ALL_PAGES:
             for name, df in page(catalog).items():
-                put(name, df)
+                written.append((name, *tables.write_version(df, root, name, run_id)))
     finally:
         catalog.grain.unpersist()
     tables.commit(spark, root, run_id, written[committed:])

@@ -67,24 +67,26 @@ def commits(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/{COMMITS}")
 
 
-def current_path(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the latest committed version of ``name``, or None if never published."""
+def current_path(spark: SparkSession, root: str, name: str, run_id: str | None = None) -> str | None:
+    """Path of the latest committed version of ``name`` (that of a run, if given), or None if never published."""
+    found = commits(spark, root).where(F.col("name") == name)
     latest = (
-        commits(spark, root).where(F.col("name") == name)
+        (found if run_id is None else found.where(F.col("run_id") == run_id))
         .orderBy(F.desc("committed_at"), F.desc("run_id")).select("path").limit(1).collect()
     )
     return latest[0]["path"] if latest else None
 
 
-def read_published(spark: SparkSession, root: str, name: str, text_columns=()) -> DataFrame:
-    """The latest committed version of table ``name``.
+def read_published(spark: SparkSession, root: str, name: str, text_columns=(), run_id: str | None = None) -> DataFrame:
+    """The latest committed version of table ``name``, or the one that a run committed.
 
     Spark reads the values of partition columns from folder names and takes digits for
     numbers; those in ``text_columns`` stay text.
     """
-    path = current_path(spark, root, name)
+    path = current_path(spark, root, name, run_id)
     if path is None:
-        raise FileNotFoundError(f"table {name!r} has never been published under {root}")
+        by = f" by run {run_id}" if run_id else ""
+        raise FileNotFoundError(f"table {name!r} has never been published under {root}{by}")
     table = spark.read.parquet(path)
     if not text_columns:
         return table
