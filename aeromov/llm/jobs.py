@@ -1,7 +1,7 @@
 """One function per operator over the tables of a folder, with production settings.
 
 Each function takes ``(spark, folder)``, reads ``documents``, ``pages``,
-``benchmark`` or ``labels`` from the folder's Parquet tables and returns one row
+``benchmark``, ``labels`` or ``unigram_vocabulary`` from the folder's Parquet tables and returns one row
 per document or page.
 """
 
@@ -114,9 +114,10 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How many tokens of a unigram vocabulary each document has."""
+    """How many tokens of the folder's unigram vocabulary each document has."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    return token_counts.count_tokens(documents, token_counts.default_model_path()).select("doc_id", "n_tokens")
+    pieces = token_counts.pieces_of(_table(spark, folder, "unigram_vocabulary"))
+    return token_counts.count_tokens(documents, pieces).select("doc_id", "n_tokens")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,8 @@ class WordCounts(dict):
 
     The tie rules are those of the ``tokenizers`` library: of equal scores the
     longer last piece stays. A character that is no piece costs ``UNKNOWN_PENALTY``
-    more than the worst piece and counts as its UTF-8 bytes.
+    more than the worst piece. It counts as its UTF-8 bytes if these have pieces, such as
+    ``<0x41>``; else a run of such characters counts as one unknown piece.
     """
 
     def __init__(self, pieces: list[tuple[str, float]]):
@@ -46,11 +47,13 @@ class WordCounts(dict):
                 self.matches.add_word(piece, (len(piece), score))
         self.matches.make_automaton()
         self.single = {piece for piece, _ in pieces if len(piece) == 1}
+        self.byte_pieces = any(piece == "<0x41>" for piece, _ in pieces)
         self.unknown = min((score for _, score in pieces), default=0.0) - UNKNOWN_PENALTY
 
     def __missing__(self, word: str) -> int:
         scores: list[float | None] = [0.0] + [None] * len(word)
         counts = [0] * (len(word) + 1)
+        unknown = [False] * (len(word) + 1)  # whether the best pieces end with an unknown one
         ends: list[list[tuple[int, float]]] = [[] for _ in word]
         for last, match in self.matches.iter(word):
             ends[last].append(match)
@@ -64,7 +67,8 @@ class WordCounts(dict):
             if character not in self.single:
                 total = scores[last] + self.unknown
                 if best is None or total > best:
-                    best, count = total, counts[last] + len(character.encode())
+                    more = len(character.encode()) if self.byte_pieces else int(not unknown[last])
+                    best, count, unknown[last + 1] = total, counts[last] + more, True
             scores[last + 1], counts[last + 1] = best, count
         if len(self) >= KEPT_WORDS:
             self.clear()
@@ -82,13 +86,21 @@ class WordCounts(dict):
         return sum(self[MARK + word] for word in words)
 
 
-def count_tokens(documents: DataFrame, model_path: str) -> DataFrame:
+def pieces_of(vocabulary: DataFrame) -> list[tuple[str, float]]:
+    """Pieces and scores of a vocabulary table (``piece``, ``score``, ``kind``), without the unknown piece.
+
+    A tokenizer's vocabulary is small: it is held whole in every task.
+    """
+    return [(row["piece"], row["score"]) for row in vocabulary.where("kind = 'normal'").select("piece", "score").collect()]
+
+
+def count_tokens(documents: DataFrame, pieces: list[tuple[str, float]]) -> DataFrame:
     """``documents`` with ``n_tokens``, the number of pieces of ``text``; 0 for null and empty texts.
 
     A column of that name is replaced.
     """
     documents = documents.select([c for c in documents.columns if c != "n_tokens"])
-    given = documents.sparkSession.sparkContext.broadcast(read_pieces(model_path))
+    given = documents.sparkSession.sparkContext.broadcast(pieces)
 
     def start():
         counts = WordCounts(given.value)
