@@ -31,8 +31,8 @@ TOKEN = re.compile(
     r"""|<[!?/][^>]*(?:>|\Z)""",
     re.S,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w:.-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+CLASS = re.compile(r"""(?<![\w:.-])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 CONTAINERS = frozenset("div section article main table blockquote figure details center".split())
 #: Elements that hold no text of the article.
@@ -52,6 +52,8 @@ SURROUNDINGS = frozenset(
     " consent notice notices alert popup modal overlay newsletter subscribe subscription signup login share sharing social"
     " related recommended widget widgets pagination pager toolbar skip".split()
 )
+#: Such words that mark the article's own heading instead, within an article.
+HEADINGS = frozenset("header masthead".split())
 
 
 def _value(match: re.Match | None) -> str:
@@ -59,9 +61,10 @@ def _value(match: re.Match | None) -> str:
 
 
 @lru_cache(100_000)
-def _surrounds(attributes: str) -> bool:
+def _surrounds(attributes: str, inside: bool) -> bool:
     words = " ".join(_value(m) for m in NAMES.finditer(attributes))
-    return not SURROUNDINGS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower()))
+    found = SURROUNDINGS.intersection(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower()))
+    return bool(found - HEADINGS if inside else found)
 
 
 @lru_cache(100_000)
@@ -120,7 +123,7 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
             continue
         inside = any(t in ("article", "main") for t, _ in opened)
         if (tag in LEFT_OUT and not (tag == "header" and inside)) or (
-            tag not in ("html", "body", "article", "main") and attributes and _surrounds(attributes)
+            tag not in ("html", "body", "article", "main") and attributes and _surrounds(attributes, inside)
         ):
             if not attributes.endswith("/") and tag not in ("img", "br", "hr", "input", "link", "meta"):
                 left_out.append(tag)

@@ -52,3 +52,10 @@ def test_broken_markup():
     assert text('<article><p class="a>b">one</p><!-- never closed <p>x') == "one"
     assert text("<article><aside>x<p>y</article><p>after") == "after"
     assert text("<style>p{}</style>a<script>b") == "a"
+
+
+def test_headings_and_data_attributes_stay():
+    text = lambda page: text_under(text_blocks(page), None)
+    assert text('<article><header class="entry-header"><h1>Title</h1></header><p data-id="share-3">One.</p></article>') == "Title One."
+    assert text('<main><div class="page-header">Title</div><p data-class="ad">Two.</p><div id="share-3">Share</div></main>') == "Title Two."
+    assert text('<div class="page-header">Site</div><p>Three.</p>') == "Three."
