@@ -15,6 +15,7 @@ from aeromov.functions.joins import broadcast_if_small
 from aeromov.functions.parsing import parse_day_first, parse_month_first
 from aeromov.sources.reports import DEFAULT_FILE_BROADCAST_ROWS
 
+EXACT = "decimal(28, 6)"  # passengers of one delivery; larger sums stay doubles
 DATE_ORDERS = ("day_first", "month_first", "by_file")
 
 
@@ -76,28 +77,33 @@ def dashboard_history(report_files: DataFrame, rows: DataFrame) -> DataFrame:
 
     A delivery adds its own figures and takes back those of the one it replaced, so the
     totals run along the deliveries: along the days first, then within each day. So no task
-    orders more than one row per day, or the files of one day.
+    orders more than one row per day, or the files of one day. Passengers are added up as
+    decimals, so that what a delivery added is taken back to the last digit.
     """
     figures = rows.groupBy("file_id").agg(
-        F.count("flight_date").alias("flights"), F.sum("pax").alias("pax"), F.count("pax").alias("n_pax")
+        F.count("flight_date").alias("flights"), F.sum("pax").alias("sum"), F.count("pax").alias("n_pax")
     )
     files = report_files.select("file_id", "source", "dataset", F.col("delivered_at").cast("timestamp_ntz").alias("delivered_at"))
-    files = files.join(figures, "file_id", "left").fillna(0, ["flights", "pax", "n_pax"])
+    files = files.join(figures, "file_id", "left")
+    exact = F.col("sum").try_cast(EXACT)
+    files = files.withColumns({"pax": exact, "huge": F.when(exact.isNull(), F.col("sum"))})
+    names = ("flights", "pax", "huge", "n_pax")
+    files = files.withColumns({c: F.coalesce(c, F.lit(0)) for c in names})
     order = ["delivered_at", "file_id"]
     slice_ = Window.partitionBy("source", "dataset").orderBy(*order)
     earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     of_day = Window.partitionBy("day").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    change = lambda name: F.col(name) - F.lag(name, 1, 0).over(slice_)
-    names = ("flights", "pax", "n_pax")
+    change = lambda name: F.col(name) - F.coalesce(F.lag(name).over(slice_), F.lit(0))
     changes = files.select(*order, F.to_date("delivered_at").alias("day"), *(change(c).alias(c) for c in names))
     days = changes.groupBy("day").agg(*(F.sum(c).alias(c) for c in names))
     starts = days.select(F.col("day").alias("start_day"), *(F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(f"start_{c}") for c in names))
     totals = changes.join(starts, F.col("day").eqNullSafe(F.col("start_day"))).select(
         *order, *((F.col(f"start_{c}") + F.sum(c).over(of_day)).alias(c) for c in names)
     )
+    total = F.col("pax").cast("double") + F.col("huge")
     return totals.select(
-        "file_id", "delivered_at", "flights", F.col("pax").alias("total_pax"),
-        round2(F.when(F.col("n_pax") > 0, F.col("pax") / F.col("n_pax"))).alias("avg_pax"),
+        "file_id", "delivered_at", "flights", total.alias("total_pax"),
+        round2(F.when(F.col("n_pax") > 0, total / F.col("n_pax"))).alias("avg_pax"),
     )
 
 

@@ -41,18 +41,22 @@ def year_page(c: Catalog, y=scopes.YEAR_PAGE_DATASET, airlines=(), airports=())
 
 
 def airline_page(c: Catalog, airlines=None) -> dict[str, DataFrame]:
-    """The airline page; its detail table holds every movement until airlines are chosen."""
+    """The airline page's figures and charts, and the detail table over all reports; see ``airline_selection``."""
     t = c.traffic
     selection = scopes.airline_filter(t, airlines)
-    detail = c.movements if airlines is None else scopes.airline_filter(c.movements, airlines)
     return {
         "airline_overview": traffic.airline_overview(t),
         "airline_flights_by_month": traffic.airline_flights_by_month(selection),
         "passengers_by_day": traffic.passengers_by_day(selection),
-        "flight_detail": scopes.flight_detail(detail),
+        "flight_detail": scopes.flight_detail(c.movements),
     }
 
 
+def airline_selection(c: Catalog, airlines=None) -> DataFrame:
+    """The airline page's own detail table: the chosen airlines' movements of the 2024 report, with their month."""
+    return scopes.flight_detail(scopes.airline_filter(c.movements, airlines))
+
+
 def airport_page(c: Catalog, code=None, k: int = routes.DEFAULT_K) -> dict[str, DataFrame]:
     r = c.recent
     top = routes.top_routes(r, k)

@@ -35,6 +35,16 @@ def publish_quarantine(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     return tables.read_published(spark, out_dir, "invalid_dates")
 
 
+def publish_airline_selection(spark: SparkSession, base_dir: str, out_dir: str, airlines=None) -> DataFrame:
+    """Publish the airline page's detail table for a choice of airlines as ``airline_selection``, and return it.
+
+    It reads the movements that a refresh published in ``out_dir``.
+    """
+    detail = pages.airline_selection(Catalog.published(spark, base_dir, out_dir), airlines)
+    tables.publish(detail, out_dir, "airline_selection", tables.new_run_id())
+    return tables.read_published(spark, out_dir, "airline_selection")
+
+
 def publish_conformed(spark: SparkSession, raw_catalog: Catalog, root: str, run_id: str) -> list[tuple[str, str, int]]:
     """Write the load status, the movements and the directory and commit them together: (name, path, rows) of each."""
     # The per-file status (one row per delivered file) feeds both the load

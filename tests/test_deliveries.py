@@ -66,6 +66,15 @@ def test_history_orders_days_and_the_files_of_a_day(spark):
     assert unpartitioned and not any("file_id" in order for order in unpartitioned)
 
 
+def test_history_takes_back_fractions_to_the_last_digit(spark):
+    files = [(i, source, "x", dt.datetime(2023, 1, i)) for i, source in enumerate("abab", 1)]
+    history = deliveries.dashboard_history(
+        spark.createDataFrame(files, "file_id long, source string, dataset string, delivered_at timestamp"),
+        spark.createDataFrame([(1, None, 0.1), (2, None, 0.2)], "file_id long, flight_date date, pax double"),
+    )
+    assert sorted((r.file_id, r.total_pax) for r in history.collect()) == [(1, 0.1), (2, 0.3), (3, 0.2), (4, 0.0)]
+
+
 def test_gaps(spark, data_root):
     folder = data_root / "sf0.001"
     connection = duckdb.connect()

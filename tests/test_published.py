@@ -27,9 +27,10 @@ def test_quarantine_is_published_beside_them(spark, folders):
     assert rows_of(refresh.publish_quarantine(spark, *folders)) == rows_of(jobs.invalid_dates(spark, folders[0]))
 
 
-def test_airline_page_detail_follows_the_selection(spark, folders):
+def test_airline_selection_has_a_table_of_its_own(spark, folders):
     catalog = Catalog.published(spark, *folders)
     chosen = catalog.movements.where("dataset = '2024' and airline is not null").first()["airline"]
-    detail = pages.airline_page(catalog, [chosen])["flight_detail"]
-    assert detail.select("dataset", "airline").distinct().collect() == [("2024", chosen)]
-    assert pages.airline_page(catalog)["flight_detail"].count() == catalog.movements.count()
+    detail = refresh.publish_airline_selection(spark, *folders, [chosen])
+    assert detail.select("dataset", "airline").distinct().collect() == [("2024", chosen)] and "month" in detail.columns
+    assert refresh.publish_airline_selection(spark, *folders).count() == catalog.movements.where("dataset = '2024'").count()
+    assert pages.airline_page(catalog, [chosen])["flight_detail"].count() == catalog.movements.count()
