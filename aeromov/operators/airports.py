@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from aeromov.functions import measures as M
 from aeromov.functions.formatting import shortest_decimal
 from aeromov.operators.scopes import located_airports
+from aeromov.session import new_run_dir
 
 
 def flights_with_airport_name(movements: DataFrame, first: DataFrame) -> DataFrame:
@@ -179,35 +180,89 @@ FROM D WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2
 TILE_PIXELS = 256
 DEFAULT_RADIUS_PX = 80
 DEFAULT_ZOOMS = tuple(range(3, 11))
+STEPS = 8  # squares along the radius; markers in one square count as one point
+
+
+def _marker_squares(located: DataFrame, zooms, radius_px: int) -> DataFrame:
+    """Each marker at each zoom, with the ``x`` and ``y`` of its square on the map."""
+    lat_rad = F.radians(F.greatest(F.least(F.col("lat"), F.lit(85.05112878)), F.lit(-85.05112878)))
+    squares = F.lit(float(TILE_PIXELS * STEPS / radius_px)) * F.pow(F.lit(2.0), F.col("zoom"))
+    x = (F.col("lon") + 180.0) / 360.0 * squares
+    y = (F.lit(1.0) - F.log(F.tan(lat_rad) + F.lit(1.0) / F.cos(lat_rad)) / F.lit(math.pi)) / 2.0 * squares
+    markers = located.select("code", "lat", "lon", F.explode(F.array(*[F.lit(int(z)) for z in zooms])).alias("zoom"))
+    return markers.select("zoom", F.floor(x).alias("x"), F.floor(y).alias("y"), "code", "lat", "lon")
+
+
+def _close_points(points: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs ``point``, ``other`` (structs of ``zoom``, ``markers``, ``x``, ``y``) within the radius of each other.
+
+    Points meet in blocks as wide as the radius, so a point is compared with those of nine
+    blocks, which hold at most ``9 * STEPS ** 2`` points however many markers there are.
+    """
+    block = lambda c, by=0: F.floor(F.col(c) / STEPS) + by
+    around = F.array(*[F.struct(block("x", i).alias("i"), block("y", j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    place = F.struct("zoom", "markers", "x", "y")
+    left = points.select("zoom", place.alias("point"), F.explode(around).alias("block"))
+    right = others.select("zoom", place.alias("other"), F.struct(block("x").alias("i"), block("y").alias("j")).alias("block"))
+    return left.join(right, ["zoom", "block"]).where(_distance() <= STEPS**2).select("point", "other")
+
+
+def _distance():
+    """Squared distance of a pair, in squares."""
+    return F.pow(F.col("point.x") - F.col("other.x"), 2) + F.pow(F.col("point.y") - F.col("other.y"), 2)
+
+
+def _turn(place: str):
+    """Sorts points by the order in which they are taken; places are mixed, so that few points wait in a row."""
+    markers, x, y = (F.col(f"{place}.{name}") for name in ("markers", "x", "y"))
+    return F.struct(-markers, F.pmod(x * 40503 + y * 30011, F.lit(65537)), x, y)
 
 
 def airport_marker_clusters(
     located: DataFrame, zooms=DEFAULT_ZOOMS, radius_px: int = DEFAULT_RADIUS_PX
 ) -> DataFrame:
-    """Proximity clusters of located airports per zoom level of a Web Mercator map.
-
-    Each marker is projected to world pixel coordinates at every zoom, and
-    markers in the same square of ``radius_px`` pixels form one bubble with
-    its count, centre and member codes. This is the grid variant of the
-    greedy distance clustering an interactive map runs in the browser: bubbles
-    are deterministic and computed where the data lives.
+    """Proximity bubbles of located airports per zoom level of a Web Mercator map.
+
+    Points are taken by number of markers, most first, then in a fixed mixed order of places. One
+    becomes the centre of a bubble unless an earlier centre lies within ``radius_px``
+    pixels; the others join their nearest centre (ties: the one taken first). So centres
+    are never closer than the radius, and no bubble ends at a fixed grid line.
+    A point is settled as soon as all close points before it are, so many settle in each
+    turn; turns are written to the shared folder. ``x`` and ``y`` are the centre's square,
+    ``lat`` and ``lon`` the mean of the bubble's ``airports``.
     """
-    zoom_table = F.explode(F.array(*[F.lit(int(z)) for z in zooms])).alias("zoom")
-    lat_rad = F.radians(F.greatest(F.least(F.col("lat"), F.lit(85.05112878)), F.lit(-85.05112878)))
-    world = F.lit(float(TILE_PIXELS)) * F.pow(F.lit(2.0), F.col("zoom"))
-    x = (F.col("lon") + 180.0) / 360.0 * world
-    y = (F.lit(1.0) - F.log(F.tan(lat_rad) + F.lit(1.0) / F.cos(lat_rad)) / F.lit(math.pi)) / 2.0 * world
-    cells = located.select("code", "lat", "lon", zoom_table).select(
-        "zoom", "code", "lat", "lon",
-        F.floor(x / radius_px).cast("bigint").alias("cell_x"),
-        F.floor(y / radius_px).cast("bigint").alias("cell_y"),
-    )
-    return cells.groupBy("zoom", "cell_x", "cell_y").agg(
+    spark, folder = located.sparkSession, new_run_dir(located.sparkSession, "bubbles")
+
+    def keep(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    markers = keep(_marker_squares(located, zooms, radius_px), "markers")
+    points = keep(markers.groupBy("zoom", "x", "y").agg(F.count("*").alias("markers")), "points")
+    # a point waits for the close ones that are taken before it
+    waits = keep(_close_points(points, points).where(_turn("other") < _turn("point")), "waits-0")
+    open_points = points.select(F.struct("zoom", "markers", "x", "y").alias("point"))
+    centres, turn = None, 0
+    while not open_points.isEmpty():
+        turn += 1
+        new = keep(open_points.join(waits.select("point"), "point", "left_anti"), f"centres-{turn}")
+        centres = new if centres is None else centres.union(new)
+        joined = waits.join(new.select(F.col("point").alias("other")), "other", "left_semi").select("point")
+        settled = joined.union(new)
+        open_points = keep(open_points.join(settled, "point", "left_anti"), f"open-{turn}")
+        still = open_points.select(F.col("point").alias("other"))
+        waits = keep(waits.join(open_points, "point", "left_semi").join(still, "other", "left_semi"), f"waits-{turn}")
+
+    centres = points.limit(0) if centres is None else centres.select("point.*")
+    nearest = F.min_by("other", F.struct(_distance(), _turn("other")))
+    bubbles = _close_points(points, centres).groupBy("point").agg(nearest.alias("centre"))
+    bubbles = bubbles.select("point.zoom", "point.x", "point.y", "centre")
+    return markers.join(bubbles, ["zoom", "x", "y"]).groupBy("zoom", "centre").agg(
         F.count(F.lit(1)).alias("airports"),
         F.avg("lat").alias("lat"),
         F.avg("lon").alias("lon"),
         F.array_sort(F.collect_set("code")).alias("codes"),
-    )
+    ).select("zoom", "centre.x", "centre.y", "airports", "lat", "lon", "codes")
 
 
 AIRPORT_MAP_LAYER_SQL = """

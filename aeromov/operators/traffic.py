@@ -15,11 +15,12 @@ compare them with the Spark operators.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromov.functions import measures as M
 from aeromov.functions.formatting import count_where, month_label, month_start, round2, sum0, sum0_double
+from aeromov.functions.running import with_running_totals
 
 LANDING = "Aterrizaje"
 TAKEOFF = "Despegue"
@@ -135,15 +136,13 @@ def airline_movement_ranking(pairs: DataFrame) -> DataFrame:
 
     ``airline_pax`` is the airline's total over its movement types and
     ``position`` the 1-based place ordered by airline_pax descending, airline,
-    movement type. The input is already aggregated (airlines x types rows),
-    so the single ordered window runs over a small table.
+    movement type. Places are counted range by range, so no task numbers all rows.
     """
     per_airline = pairs.groupBy("airline").agg(F.sum("total_pax").alias("airline_pax"))
-    ranked = pairs.join(per_airline, "airline")
-    order = Window.orderBy(F.desc("airline_pax"), F.asc("airline"), F.asc("movement_type"))
-    return ranked.select(
-        "airline", "movement_type", "total_pax", "airline_pax",
-        F.row_number().over(order).cast("int").alias("position"),
+    order = [F.desc("airline_pax"), F.asc("airline"), F.asc("movement_type")]
+    placed = with_running_totals(pairs.join(per_airline, "airline"), order, earlier=F.lit(1))
+    return placed.select(
+        "airline", "movement_type", "total_pax", "airline_pax", (F.col("earlier") + 1).cast("int").alias("position")
     ).orderBy("position")
 
 

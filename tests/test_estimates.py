@@ -1,9 +1,12 @@
 """Sketch-based queries against exact brute-force answers, and name folding on made-up names."""
 
+import math
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from aeromov.operators import quality, sketches
+from aeromov.operators import airports, quality, scopes, sketches
 from aeromov.plans.catalog import Catalog
 
 
@@ -58,22 +61,40 @@ def test_name_variants_fold_case_space_and_unicode_form(spark):
     assert "aerolıneas sur" not in got and "aerolineas sur" not in got
 
 
-def test_marker_clusters_match_a_brute_force_grid(spark, data_root):
-    import math
+def bubbles_one_by_one(points, zoom, radius):
+    """Sizes of the bubbles by centre, from a plain loop over the points of one zoom."""
+    squares = airports.TILE_PIXELS * airports.STEPS / radius * 2**zoom
+    counts = Counter()
+    for lat, lon in points:
+        lat = math.radians(max(min(lat, 85.05112878), -85.05112878))
+        y = (1 - math.log(math.tan(lat) + 1 / math.cos(lat)) / math.pi) / 2 * squares
+        counts[math.floor((lon + 180.0) / 360.0 * squares), math.floor(y)] += 1
+    centres, sizes = [], Counter()
+    turn = lambda p: (-counts[p], (p[0] * 40503 + p[1] * 30011) % 65537, p)
+    order = sorted(counts, key=turn)
+    for point in order:
+        if all(math.dist(point, c) > airports.STEPS for c in centres):
+            centres.append(point)
+    for point in order:
+        sizes[min(centres, key=lambda c: (math.dist(point, c), turn(c)))] += counts[point]
+    return {(zoom, *centre): n for centre, n in sizes.items()}
 
-    from aeromov.operators import airports, scopes
 
+def test_marker_bubbles_match_a_plain_loop(spark, data_root):
     located = scopes.located_airports(Catalog.open(spark, str(data_root / "sf0.001")).directory)
-    points = [(r["code"], r["lat"], r["lon"]) for r in located.collect()]
+    points = [(r["lat"], r["lon"]) for r in located.collect()]
     expected = {}
     for zoom in airports.DEFAULT_ZOOMS:
-        world = airports.TILE_PIXELS * 2 ** zoom
-        for code, lat, lon in points:
-            lat_rad = math.radians(max(min(lat, 85.05112878), -85.05112878))
-            x = (lon + 180.0) / 360.0 * world
-            y = (1 - math.log(math.tan(lat_rad) + 1 / math.cos(lat_rad)) / math.pi) / 2 * world
-            cell = (zoom, math.floor(x / airports.DEFAULT_RADIUS_PX), math.floor(y / airports.DEFAULT_RADIUS_PX))
-            expected[cell] = expected.get(cell, 0) + 1
-    got = {(r["zoom"], r["cell_x"], r["cell_y"]): r["airports"]
-           for r in airports.airport_marker_clusters(located).collect()}
+        expected |= bubbles_one_by_one(points, zoom, airports.DEFAULT_RADIUS_PX)
+    got = {(r["zoom"], r["x"], r["y"]): r["airports"] for r in airports.airport_marker_clusters(located).collect()}
     assert got == expected
+
+
+def test_markers_a_pixel_apart_share_a_bubble_anywhere(spark):
+    pixel = 360 / (airports.TILE_PIXELS * 2**5)
+    edge = -180 + 40 * airports.DEFAULT_RADIUS_PX * pixel
+    rows = [("A", 0.0, edge - pixel / 2), ("B", 0.0, edge + pixel / 2), ("C", 0.0, edge + 200 * pixel), (None, 0.0, edge)]
+    located = spark.createDataFrame(rows, "code string, lat double, lon double")
+    got = airports.airport_marker_clusters(located, zooms=(5,)).collect()
+    assert sorted((r["airports"], r["codes"]) for r in got) == [(1, ["C"]), (3, ["A", "B"])]
+    assert airports.airport_marker_clusters(located.limit(0)).collect() == []
