@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromov.operators import airports, deliveries, flights, options, quality, routes, scopes, sketches, traffic
+from aeromov.operators import airports, deliveries, flights, forecast, options, quality, routes, scopes, sketches, traffic
 from aeromov.plans import pages
 from aeromov.plans.catalog import Catalog
+from aeromov.session import new_run_dir
 from aeromov.sources import reports
+from aeromov.sources.dashboard_files import write_dashboard_files
 
 
 def _catalog(spark: SparkSession, base_dir: str | Catalog) -> Catalog:
@@ -451,3 +453,16 @@ def passenger_kilometres(spark: SparkSession, base_dir: str | Catalog) -> DataFr
     """Flights, kilometres and passenger-kilometres per airline and month since the floor date."""
     c = _catalog(spark, base_dir)
     return flights.passenger_kilometres(c.recent, c.first_airports)
+
+
+# --- forecasts and files ----------------------------------------------------
+
+def monthly_traffic_forecast(spark: SparkSession, base_dir: str | Catalog, months: int = 6) -> DataFrame:
+    """Expected movements per airport and month, also for the last months as a test."""
+    return forecast.monthly_traffic_forecast(traffic.airport_flights_by_month(_catalog(spark, base_dir).recent), months)
+
+
+def dashboard_files(spark: SparkSession, base_dir: str | Catalog, root: str | None = None) -> DataFrame:
+    """Clean report files and the airport file, written to ``root`` or a new shared folder; gives the reports' lines."""
+    c = _catalog(spark, base_dir)
+    return write_dashboard_files(c.movements, c.directory, root or new_run_dir(spark, "dashboard-files"))
