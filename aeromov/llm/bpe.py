@@ -7,7 +7,8 @@ Texts are cut into the pieces of the usual split pattern
 without a regular expression: code points become classes (letter, number, white
 space, other), and array operations over a whole block of texts find where
 pieces begin. Every piece is then merged on its own, and merged pieces are kept,
-so a frequent word costs one lookup.
+so a frequent word costs one lookup. Each token keeps its place in the text, and
+decoding puts the tokens' bytes back there.
 """
 
 from __future__ import annotations
@@ -92,9 +93,12 @@ class Encoder:
         # the pattern takes any text whole: a piece is merged as it stands
         merges = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self.classes = classes
-        self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
-            self.tokens[rank] = token
+            tokens[rank] = token
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.firsts = np.cumsum(self.sizes) - self.sizes
 
         class Pieces(dict):
             def __missing__(self, piece: bytes) -> bytes:
@@ -127,21 +131,33 @@ class Encoder:
             # a text ends where the next one's first piece begins
             yield b"".join([of(raw[i:j]) for i, j in zip(cuts[a:b], cuts[a + 1 : b + 1])])
 
-    def decode(self, ids: bytes) -> bytes:
-        """The text's UTF-8 bytes."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def offsets(self, ids: bytes) -> np.ndarray:
+        """Where each token begins among the text's UTF-8 bytes."""
+        sizes = self.sizes[np.frombuffer(ids, "<u4")]
+        return np.cumsum(sizes) - sizes
+
+    def decode(self, ids: bytes, offsets: np.ndarray) -> bytes:
+        """UTF-8 bytes of a run of tokens, from their ids and offsets in the text."""
+        tokens = np.frombuffer(ids, "<u4")
+        if not len(tokens):
+            return b""
+        sizes, offsets = self.sizes[tokens], offsets - offsets[0]
+        source = np.repeat(self.firsts[tokens] - offsets, sizes)
+        return self.token_bytes[source + np.arange(len(source))].tobytes()
 
 
 def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
-    """``documents`` with ``token_ids`` (little-endian unsigned 32-bit integers) and ``decoded`` bytes.
+    """``documents`` with ``token_ids``, ``token_offsets`` and ``decoded`` bytes.
 
-    ``text`` is encoded whole and without special tokens; null counts as empty
-    and gives no ids. Any other columns stay as they are, except those named
-    ``token_ids`` or ``decoded``, which are replaced.
+    Ids and offsets are little-endian unsigned 32-bit integers; an offset says where a
+    token begins among the text's UTF-8 bytes. ``text`` is encoded whole, however long,
+    and without special tokens; null counts as empty and gives no ids. Any other columns
+    stay as they are, except those with the added names, which are replaced.
     """
+    added = ("token_ids", "token_offsets", "decoded")
     session = documents.sparkSession
     given = session.sparkContext.broadcast((read_ranks(ranks_path), code_point_classes()))
-    documents = documents.select([c for c in documents.columns if c not in ("token_ids", "decoded")])
+    documents = documents.select([c for c in documents.columns if c not in added])
 
     def start():
         encoder = Encoder(*given.value)
@@ -149,15 +165,17 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
         def encode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             for first, data, offsets in blocks(batch.column("text")):
                 ids = list(encoder.encode(data, offsets))
+                offsets = [encoder.offsets(of_text) for of_text in ids]
+                decoded = map(encoder.decode, ids, offsets)
+                values = (ids, (places.astype("<u4").tobytes() for places in offsets), decoded)
                 part = batch.slice(first, len(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.binary())],
-                    [*part.schema.names, "token_ids", "decoded"],
+                    [*part.columns, *(pa.array(v, pa.binary()) for v in values)], [*part.schema.names, *added]
                 )
 
         return encode
 
-    return documents.mapInArrow(per_batch(start), schema_with(documents, "token_ids binary, decoded binary"))
+    return documents.mapInArrow(per_batch(start), schema_with(documents, "token_ids binary, token_offsets binary, decoded binary"))
 
 
 def default_ranks_path(name: str = "byte_bpe_multi_50k.tiktoken") -> str:

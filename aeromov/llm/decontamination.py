@@ -6,13 +6,15 @@ words are streamed through it, which gives the longest run of benchmark words
 ending at each word. Runs as long as the window (or as a whole shorter item)
 are hits; hit spans can then be cut out of the text.
 
-The benchmark is read in blocks of bounded size, one automaton each, and the
-documents pass through the automata one after the other. So neither the driver
-nor a worker's automaton grows with the benchmark, and nothing is shuffled.
+Tasks turn blocks of benchmark items of bounded size into automata and write them
+to the shared folder. The documents then pass through the automata one after the
+other. The driver hands on one automaton at a time, so neither it nor a worker's
+automaton grows with the benchmark, and documents are never shuffled.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromov.llm.textbatch import WordReader, Words, blocks, letters_and_digits, lower_ascii, per_batch
+from aeromov.session import new_run_dir
 
 WINDOW = 10
 BLOCK_WORDS = 200_000
+WORD_BYTES = 6  # of an average word and the space after it
 
 
 def benchmark_words() -> WordReader:
@@ -49,6 +53,15 @@ class SuffixAutomaton:
                 last = self._extend(last, word)
         self._name_items(sequences)
 
+    def to_bytes(self) -> bytes:
+        return pickle.dumps(vars(self))
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> SuffixAutomaton:
+        automaton = cls.__new__(cls)
+        vars(automaton).update(pickle.loads(data))
+        return automaton
+
     def _add(self, length: int, link: int, copy: int | None = None) -> int:
         self.links.append(link)
         self.lengths.append(length)
@@ -136,19 +149,29 @@ class SuffixAutomaton:
         return found
 
 
-def benchmark_blocks(benchmark: DataFrame, window: int, block_words: int) -> Iterator[SuffixAutomaton]:
-    """Automata of consecutive items, about ``block_words`` words each."""
-    reader, items, size = benchmark_words(), [], 0
-    for row in benchmark.select("item_id", "text").toLocalIterator():
-        data = np.frombuffer((row["text"] or "").encode(), np.uint8)
-        words = reader.read(data, np.array([0, len(data)])).hashes
-        items.append((row["item_id"], words))
-        size += len(words)
-        if size >= block_words:
-            yield SuffixAutomaton(items, window)
-            items, size = [], 0
-    if items:
-        yield SuffixAutomaton(items, window)
+def write_automata(benchmark: DataFrame, window: int, block_words: int) -> DataFrame:
+    """Automata of the benchmark's items, about ``block_words`` words each: ``number`` and ``automaton``, as bytes."""
+    spark, folder = benchmark.sparkSession, new_run_dir(benchmark.sparkSession, "automata")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, items, size = benchmark_words(), [], 0
+        automaton = lambda: pa.RecordBatch.from_pydict({"automaton": [SuffixAutomaton(items, window).to_bytes()]})
+        for batch in batches:
+            for name, text in zip(*(column.to_pylist() for column in batch.columns)):
+                data = np.frombuffer((text or "").encode(), np.uint8)
+                items.append((name, reader.read(data, np.array([0, len(data)])).hashes))
+                size += len(items[-1][1])
+                if size >= block_words:
+                    yield automaton()
+                    items, size = [], 0
+        if size:
+            yield automaton()
+
+    items = benchmark.select("item_id", "text")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks_of_items = items.repartition(1 + size // (block_words * WORD_BYTES)).mapInArrow(build, "automaton binary")
+    blocks_of_items.select(F.monotonically_increasing_id().alias("number"), "automaton").write.parquet(folder)
+    return spark.read.schema("number bigint, automaton binary").parquet(folder)
 
 
 def _edges(hit: np.ndarray) -> np.ndarray:
@@ -172,12 +195,15 @@ def find_benchmark_passages(
     marked = documents.select(
         "*", *(F.lit(0 if kind == "bigint" else None).cast(kind).alias(name) for name, kind in added.items())
     )
-    context = documents.sparkSession.sparkContext
-    for automaton in [*benchmark_blocks(benchmark, window, block_words)] or [SuffixAutomaton([], window)]:
-        given = context.broadcast(automaton)
+    context, automata = documents.sparkSession.sparkContext, write_automata(benchmark, window, block_words)
+    numbers = [row["number"] for row in automata.select("number").orderBy("number").collect()]
+    for number in numbers or [None]:
+        found = automata.where(F.col("number") == number).first() if numbers else None
+        # its size is bounded by block_words
+        given = context.broadcast(bytes(found["automaton"]) if found else SuffixAutomaton([], window).to_bytes())
 
         def start(given=given):
-            automaton, reader = given.value, benchmark_words()
+            automaton, reader = SuffixAutomaton.from_bytes(given.value), benchmark_words()
 
             def mark(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
                 counts, spans, items = [], batch.column("hit_spans").to_pylist(), batch.column("items").to_pylist()

@@ -95,10 +95,15 @@ def _payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per archived record, from its head and its stored payload."""
-    facts = _payloads(spark, folder).select(
-        "address", F.length("payload").cast("bigint").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("stored")
-    )
+    """One row per archived record. Sizes and digests are taken from the rebuilt records.
+
+    A revisit has the payload of the response that it refers to. Payloads are counted and
+    digested once, however many records share them.
+    """
+    payload = F.expr("substring(record, octet_length(head) + 1)")
+    facts = read_records(spark, folder).where("record_type = 'response'").select(
+        "address", F.length(payload).cast("bigint").alias("payload_bytes"), base32_sha1(payload).alias("stored")
+    ).dropDuplicates(["address"])
     page = lambda name: F.regexp_extract(_header(name), r"^<urn:page:([^:]*):", 1)
     number = lambda name: F.when(page(name) != "", page(name)).cast("bigint")
     agreed = F.concat(F.lit("sha1:"), F.col("stored")) == _header("WARC-Payload-Digest")
@@ -114,12 +119,12 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The original records as bytes: a response with its payload, a revisit without."""
+    """The original records as bytes: a response with its payload, a revisit without. Also their ``head`` and ``address``."""
     heads = spark.read.parquet(f"{folder}/headers").withColumn("record_type", _header("WARC-Type"))
     responses = heads.where("record_type = 'response'").join(_payloads(spark, folder), "address")
     whole = F.concat(F.col("head").cast("binary"), F.col("payload")).alias("record")
-    revisits = heads.where("record_type = 'revisit'").select("record_type", F.col("head").cast("binary").alias("record"))
-    return responses.select("record_type", whole).unionByName(revisits)
+    revisits = heads.where("record_type = 'revisit'").withColumn("record", F.col("head").cast("binary"))
+    return responses.select("address", "head", "record_type", whole).unionByName(revisits)
 
 
 def export_warc(spark: SparkSession, folder: str, target: str, compression: str = "gzip") -> None:

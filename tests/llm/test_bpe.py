@@ -1,6 +1,7 @@
 """BPE ids against the tokenizer library with the split pattern, and exact round trips."""
 
 import random
+from itertools import accumulate
 
 import numpy as np
 import tiktoken
@@ -24,9 +25,19 @@ def test_ids_and_decoded_bytes(spark):
         text = texts[row.doc_id] or ""
         assert np.frombuffer(row.token_ids, "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
+        tokens = library.decode_tokens_bytes(library.encode_ordinary(text))
+        assert np.frombuffer(row.token_offsets, "<u4").tolist() == [0, *accumulate(map(len, tokens))][: len(tokens)]
     assert bpe.encode_texts(documents.limit(0), bpe.default_ranks_path()).count() == 0
 
 
+def test_a_run_of_tokens_decodes_to_its_part_of_the_text():
+    encoder = bpe.Encoder(bpe.read_ranks(bpe.default_ranks_path()), bpe.code_point_classes())
+    data = "Añadir 12 cosas, y nada más".encode()
+    (ids,) = encoder.encode(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    offsets = encoder.offsets(ids)
+    assert encoder.decode(ids[8:20], offsets[2:5]) == data[offsets[2] : offsets[5]]
+
+
 def test_code_points_of_every_class_split_alike():
     ranks = bpe.read_ranks(bpe.default_ranks_path())
     library = tiktoken.Encoding("library", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
