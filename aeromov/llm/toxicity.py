@@ -3,7 +3,7 @@
 Only documents are labelled, so the training tokens are labelled first: a token
 of a toxic document counts as toxic when its word or one of its stems stands in
 many more toxic than clean documents. A two-label chain is fitted to these
-tokens. For every document, forward-backward gives each word's probability of
+tokens. Every document is one chain, however long: forward-backward gives each word's probability of
 being toxic; these are summed up to a document score, and the words above one
 half are the offending spans.
 
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from aeromov.llm.textbatch import WordReader, blocks, grams, letters_and_digits, lower_ascii, mixed, per_batch, schema_with
 
 STEMS = (4, 5, 6, 7, 8)  # bytes
-CHAIN = 32  # words that one chain tags; longer texts are several chains
+PIECE = 32  # words of a chain that are worked through at a time, side by side with all other pieces
+SETTLED = 1e-9  # relative change of a piece's start that no longer counts
 SLICE = 1 << 17  # words of whole documents that a step of the fit weighs at a time
 
 
@@ -78,10 +79,7 @@ class Chain:
         return total
 
     def marginals(self, emissions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        grid, row, column = chain_grid(emissions, bounds)
-        forward, backward = forward_backward(grid, self.moves)
-        odds = (forward * backward)[row, column]
-        return odds / (1 + odds)
+        return marginals_and_moves(emissions, bounds, self.moves)[0]
 
     def scores(self, marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A score in 0 to 1 for each row of words; a text without words has the lowest one."""
@@ -99,28 +97,56 @@ def summary(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def chain_grid(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words as chains of ``CHAIN``: one row a chain, with each word's row and column. The rest is clean."""
-    counts = np.diff(bounds)
-    place = np.arange(len(values)) - np.repeat(bounds[:-1], counts)
-    chains = -(-counts // CHAIN)
-    row = np.repeat(np.cumsum(chains) - chains, counts) + place // CHAIN
-    grid = np.full((int(chains.sum()), CHAIN), -30.0)
-    grid[row, place % CHAIN] = values
-    return grid, row, place % CHAIN
+def running_odds(own: np.ndarray, bounds: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Toxic-to-clean odds of each word from its ``own`` odds and all words before it in its text.
 
-
-def forward_backward(grid: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Toxic-to-clean ratios of the forward weights (with a word's own) and of the backward weights."""
-    own, step = np.exp(np.clip(grid, -30, 30)), np.exp(moves)
-    forward, backward = own.copy(), np.ones_like(own)
-    for t in range(1, CHAIN):
-        last = forward[:, t - 1]
-        forward[:, t] = own[:, t] * (step[0, 1] + last * step[1, 1]) / (step[0, 0] + last * step[1, 0])
-    for t in range(CHAIN - 2, -1, -1):
-        following = own[:, t + 1] * backward[:, t + 1]
-        backward[:, t] = (step[1, 0] + following * step[1, 1]) / (step[0, 0] + following * step[0, 1])
-    return forward, backward
+    Texts are cut into pieces that are worked through side by side. A piece starts from
+    the end of the one before it, so pieces are repeated until their starts no longer
+    change. A start is soon forgotten, hence hardly any piece needs a third time.
+    """
+    counts, step = np.diff(bounds), np.exp(moves)
+    pieces = -(-counts // PIECE)
+    firsts, place = np.cumsum(pieces) - pieces, np.arange(len(own)) - np.repeat(bounds[:-1], counts)
+    at = place % PIECE, np.repeat(firsts, counts) + place // PIECE
+    grid = np.ones((PIECE, int(pieces.sum())))
+    grid[at] = own
+    odds, goes_on = grid.copy(), np.ones(grid.shape[1], bool)
+    goes_on[firsts[counts > 0]] = False
+    follow = lambda before: (step[0, 1] + before * step[1, 1]) / (step[0, 0] + before * step[1, 0])
+    start, todo = np.where(goes_on, follow(0.0), 1.0), np.arange(grid.shape[1])
+    while len(todo):
+        part = grid[:, todo]
+        part[0] *= start[todo]
+        for t in range(1, PIECE):
+            part[t] *= follow(part[t - 1])
+        odds[:, todo] = part
+        after = todo[todo + 1 < len(start)] + 1
+        after = after[goes_on[after]]
+        new = follow(odds[-1, after - 1])
+        changed = np.abs(new - start[after]) > SETTLED * new
+        start[after] = new
+        todo = after[changed]
+    return odds[at]
+
+
+def neighbours(bounds: np.ndarray) -> np.ndarray:
+    """The words that another word of the same text follows."""
+    follows = np.ones(bounds[-1], bool)
+    follows[bounds[1:][np.diff(bounds) > 0] - 1] = False
+    return np.flatnonzero(follows)
+
+
+def marginals_and_moves(emissions: np.ndarray, bounds: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's probability of being toxic, and the expected number of moves between the labels."""
+    own, step = np.exp(np.clip(emissions, -30, 30)), np.exp(moves)
+    forward = running_odds(own, bounds, moves)
+    # the same from the end of each text: its own odds and all words after it
+    backward = running_odds(own[::-1], bounds[-1] - bounds[::-1], moves.T)[::-1]
+    odds = forward * backward / own
+    first = neighbours(bounds)
+    before, after = forward[first], backward[first + 1]
+    joint = np.array([[np.full(len(first), step[0, 0]), step[0, 1] * after], [step[1, 0] * before, step[1, 1] * before * after]])
+    return odds / (1 + odds), (joint / joint.sum((0, 1))).sum(2)
 
 
 def label_tokens(features: np.ndarray, rows: np.ndarray, toxic: np.ndarray, training: Training) -> np.ndarray:
@@ -191,25 +217,16 @@ def fit(texts: list[str], toxic: np.ndarray, training: Training) -> Chain:
     token, feature = np.concatenate(tokens), np.concatenate(places)
     del features, rows
     pairs = lambda a, b: np.array([[((1 - a) * (1 - b)).sum(), ((1 - a) * b).sum()], [(a * (1 - b)).sum(), (a * b).sum()]])
-    seen_pairs = np.zeros((2, 2))
-    for words, within in slices(bounds):
-        truth = np.maximum(chain_grid(labels[words].astype(float), within)[0], 0)
-        seen_pairs += pairs(truth[:, :-1], truth[:, 1:])
+    first = neighbours(bounds)
+    seen_pairs = pairs(labels[first].astype(float), labels[first + 1].astype(float))
     weigh = lambda: chain.bias + np.bincount(token, chain.weights[feature], len(labels))
     speed, speed_bias, speed_moves = np.full(len(vocabulary), 1e-6), 1e-6, np.full((2, 2), 1e-6)
     for _ in range(training.steps):
         emissions, error, moved = weigh(), np.zeros(len(labels)), np.zeros((2, 2))
-        step = np.exp(chain.moves)
         for words, within in slices(bounds):
-            grid, row, column = chain_grid(emissions[words], within)
-            forward, backward = forward_backward(grid, chain.moves)
-            odds = (forward * backward)[row, column]
-            error[words] = labels[words] - odds / (1 + odds)
-            # expected moves between labels
-            after = np.exp(np.clip(grid[:, 1:], -30, 30)) * backward[:, 1:]
-            joint = [[np.full_like(after, step[0, 0]), step[0, 1] * after], [forward[:, :-1] * step[1, 0], forward[:, :-1] * after * step[1, 1]]]
-            whole = joint[0][0] + joint[0][1] + joint[1][0] + joint[1][1]
-            moved += [[(cell / whole).sum() for cell in line] for line in joint]
+            expected, expected_moves = marginals_and_moves(emissions[words], within, chain.moves)
+            error[words] = labels[words] - expected
+            moved += expected_moves
         slope = np.bincount(feature, error[token], len(vocabulary)) - 0.05 * chain.weights
         slope_moves = seen_pairs - moved - chain.moves
         speed, speed_bias, speed_moves = speed + slope**2, speed_bias + error.sum() ** 2, speed_moves + slope_moves**2

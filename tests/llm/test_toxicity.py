@@ -51,8 +51,8 @@ def test_without_labels_nothing_is_toxic(spark):
 
 def test_marginals_equal_the_sum_over_all_labellings(monkeypatch):
     rng = np.random.default_rng(1)
-    for size in (2, 5, 9):
-        monkeypatch.setattr(toxicity, "CHAIN", size)
+    monkeypatch.setattr(toxicity, "PIECE", 3)  # so that texts are several pieces long
+    for size in (1, 2, 3, 7, 10):
         own, moves = rng.normal(size=size), rng.normal(size=(2, 2))
         weights = {}
         for labels in itertools.product((0, 1), repeat=size):
@@ -60,4 +60,7 @@ def test_marginals_equal_the_sum_over_all_labellings(monkeypatch):
             weights[labels] = np.exp(score)
         exact = [sum(w for y, w in weights.items() if y[i]) / sum(weights.values()) for i in range(size)]
         chain = toxicity.Chain(np.zeros(0, np.uint64), np.zeros(0), 0.0, moves, np.zeros(3))
-        assert np.allclose(chain.marginals(np.tile(own, 3), np.array([0, size, 3 * size])), np.tile(exact, 3))
+        assert np.allclose(chain.marginals(np.tile(own, 3), np.array([0, 0, size, 2 * size, 3 * size, 3 * size])), np.tile(exact, 3))
+        pairs = lambda y: np.array([[sum(p == (a, b) for p in zip(y, y[1:])) for b in (0, 1)] for a in (0, 1)])
+        moved = sum(w * pairs(y) for y, w in weights.items()) / sum(weights.values())
+        assert np.allclose(toxicity.marginals_and_moves(own, np.array([0, size]), moves)[1], moved)
