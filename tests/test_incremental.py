@@ -58,6 +58,21 @@ def test_merge_equals_batch_whatever_the_run_size(spark, tmp_path, deliveries, r
                       14: (True, "ok"), 15: (True, "error")}
 
 
+def test_all_runs_together_read_the_lines_once(spark, tmp_path, deliveries):
+    files, lines = deliveries
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    watched = lines.withColumn("line", counted.asNondeterministic()("line"))
+    got = incremental.incremental_report_merge(spark, files, watched, str(tmp_path / "store"), run_size=1)
+    assert rows_of(got) == batch_result(files, lines)
+    assert read.value == lines.count()
+
+
 def test_merge_resumes_after_a_stop_between_rows_and_log(spark, tmp_path, deliveries):
     files, lines = deliveries
     root = str(tmp_path / "store")
