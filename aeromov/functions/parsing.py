@@ -91,31 +91,28 @@ def name_position(names, name: str) -> Column:
     return F.when(pos > 0, pos.cast("int"))
 
 
+# Two numbers and a four-digit year from 1 on; any other text matches without groups.
+_DATE_PATTERN = r"(?s)^(?:([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})|.*)\z"
+
+
+def _parse_date(text, year_month_day: str) -> Column:
+    # names the text once: Spark would evaluate it again at every mention
+    return F.regexp_replace(_col(text), _DATE_PATTERN, year_month_day).try_cast("date")
+
+
 def parse_day_first(text) -> Column:
     """A date written day/month/four-digit year, one- or two-digit day and month.
 
-    Any other text, and impossible dates such as 31/02, give null. The date
-    is validated arithmetically rather than through a pattern parser, so the
+    Any other text, and impossible dates such as 31/02, give null. The parts are
+    cast in year-month-day order rather than through a pattern parser, so the
     result never depends on the session's parser policy.
     """
-    text = _col(text)
-    shaped = F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), text)
-    parts = F.split(shaped, "/")
-    day = F.get(parts, 0).try_cast("int")
-    month = F.get(parts, 1).try_cast("int")
-    year = F.get(parts, 2).try_cast("int")
-    # Each part is nulled before it reaches make_date, which raises on
-    # out-of-range parts under ANSI mode; null parts give a null date.
-    month_ok = F.when(month.between(1, 12), month)
-    year_ok = F.when(year >= 1, year)
-    last_day = F.dayofmonth(F.last_day(F.make_date(year_ok, month_ok, F.lit(1))))
-    day_ok = F.when((day >= 1) & (day <= last_day), day)
-    return F.make_date(year_ok, month_ok, day_ok)
+    return _parse_date(text, "$3-$2-$1")
 
 
 def parse_month_first(text) -> Column:
     """A date written month/day/four-digit year; otherwise as ``parse_day_first``."""
-    return parse_day_first(F.regexp_replace(_col(text), r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "$2/$1/$3"))
+    return _parse_date(text, "$3-$1-$2")
 
 
 # Integer text: optional sign and digits; decimal text additionally allows a

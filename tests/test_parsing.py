@@ -55,6 +55,11 @@ def test_day_first_dates(spark):
                    None, None, None, None, None, None]
 
 
+def test_a_dates_text_is_evaluated_once(spark):
+    for parse in (P.parse_day_first, P.parse_month_first):
+        assert str(parse(F.col("date_text"))).count("date_text") == 1
+
+
 def test_decimal_and_integer_coercion(spark):
     pax = one_column(spark, [" 12", "1e2", "12,5", "inf", "12d", "37.5", "-3", ".5", "1.", "NaN", "x"],
                      P.coerce_decimal)
