@@ -17,7 +17,7 @@ DAY = 24 * 60
 
 
 def timed_movements(movements: DataFrame) -> DataFrame:
-    """Landings and take-offs with both airports, a date and a readable time, each once.
+    """Landings and take-offs with both airports, a date and a readable time; repeats stay.
 
     Columns: takeoff, airport, other_airport, airline, minute (since 1970, in UTC).
     """
@@ -25,7 +25,7 @@ def timed_movements(movements: DataFrame) -> DataFrame:
     timed = movements.where(F.col("movement_type").isin(LANDING, TAKEOFF)).select(
         (F.col("movement_type") == TAKEOFF).alias("takeoff"), "airport", "other_airport", "airline", minute.alias("minute")
     )
-    return timed.dropna(subset=["airport", "other_airport", "minute"]).distinct()
+    return timed.dropna(subset=["airport", "other_airport", "minute"])
 
 
 def _time(minute: str) -> Column:
@@ -40,35 +40,43 @@ def flight_legs(movements: DataFrame, max_hours: int = 6) -> DataFrame:
     a null for its other time. After a longer pause nothing can match across it, so a
     route is split there and its parts are matched by different tasks; a task reads its
     part in order of time and remembers only take-offs that can still land.
+
+    Movements alike count once, so an hour of a route is two numbers, whose bits are the
+    minutes with a take-off and those with a landing. The movements are read once for these.
     """
     route = ["origin", "destination", "airline"]
-    ends = timed_movements(movements).select(
+    minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("minute", F.lit(60)).cast("int"))
+    minutes = lambda takeoff: F.coalesce(F.bit_or(F.when(F.col("takeoff") == takeoff, minute_bit)), F.lit(0).cast("bigint"))
+    hours = timed_movements(movements).groupBy(
         F.when(F.col("takeoff"), F.col("airport")).otherwise(F.col("other_airport")).alias("origin"),
         F.when(F.col("takeoff"), F.col("other_airport")).otherwise(F.col("airport")).alias("destination"),
-        "airline", "takeoff", "minute", F.floor(F.col("minute") / 60).alias("hour"),
-    ).distinct()
-    # pauses are found among the hours with movements, of which a route has no more than its years do
+        "airline", F.floor(F.col("minute") / 60).alias("hour"),
+    ).agg(minutes(True).alias("departures"), minutes(False).alias("landings"))
+    # a route has no more hours than its years do
     by_hour = Window.partitionBy(*route).orderBy("hour")
     pause = F.col("hour") - F.lag("hour").over(by_hour) > max_hours
-    hours = ends.select(*route, "hour").distinct().withColumn("start", F.when(F.coalesce(pause, F.lit(True)), F.col("hour")))
-    parts = hours.select(*(F.col(c).alias(f"_{c}") for c in (*route, "hour")), F.max("start").over(by_hour).alias("part"))
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*route, "hour")]
-    ordered = ends.join(parts, same).select(*route, "part", "takeoff", "minute").repartition(*route, "part")
-    ordered = ordered.sortWithinPartitions(*route, "part", "minute")
+    starts = hours.withColumn("start", F.when(F.coalesce(pause, F.lit(True)), F.col("hour")))
+    parts = starts.select(*route, F.max("start").over(by_hour).alias("part"), "hour", "departures", "landings")
+    ordered = parts.repartition(*route, "part").sortWithinPartitions(*route, "part", "hour")
     limit = max_hours * 60
     schema = pa.schema([*((c, pa.string()) for c in route), ("departed", pa.int64()), ("landed", pa.int64())])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, flying, legs = None, deque(), []
         for batch in batches:
-            for *part, takeoff, minute in zip(*(column.to_pylist() for column in batch.columns)):
-                while flying and (part != current or minute - flying[0] > limit):
-                    legs.append((*current[:3], flying.popleft(), None))
-                current = part
-                if takeoff:
-                    flying.append(minute)
-                else:
-                    legs.append((*part[:3], flying.popleft() if flying and flying[0] < minute else None, minute))
+            for *part, hour, departures, landings in zip(*(column.to_pylist() for column in batch.columns)):
+                left = departures | landings
+                while left:
+                    bit = left & -left
+                    left ^= bit
+                    minute = hour * 60 + bit.bit_length() - 1
+                    while flying and (part != current or minute - flying[0] > limit):
+                        legs.append((*current[:3], flying.popleft(), None))
+                    current = part
+                    if landings & bit:
+                        legs.append((*part[:3], flying.popleft() if flying and flying[0] < minute else None, minute))
+                    if departures & bit:
+                        flying.append(minute)
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, leg)) for leg in legs], schema)
             legs = []
         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (*current[:3], left, None))) for left in flying], schema)
@@ -84,7 +92,7 @@ def transfer_opportunities(recent: DataFrame, min_minutes: int = 45, max_minutes
     ``max_minutes`` later; airlines may differ. Take-offs are counted per minute, and the
     counts summed over the time after each landing, day by day, so no pairs are made.
     """
-    counted = timed_movements(recent.where(F.col("airport") != F.col("other_airport"))).groupBy(
+    counted = timed_movements(recent.where(F.col("airport") != F.col("other_airport"))).distinct().groupBy(
         "airport", "other_airport", "minute", "takeoff"
     ).agg(F.count(F.lit(1)).alias("n"))
     day = lambda minute: F.floor(minute / DAY)

@@ -5,6 +5,7 @@ import random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from aeromov.operators import flights
 from aeromov.plans import jobs
@@ -91,3 +92,17 @@ def test_distances_equal_sql(spark, data_root):
     assert len(got) == len(expected)
     for row, other in zip(got, expected):
         assert row[:4] == other[:4] and row[4:] == pytest.approx(other[4:], abs=1e-3)
+
+
+def test_legs_read_the_movements_once(spark):
+    rows = made_movements()
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    watched = spark.createDataFrame(rows, SCHEMA).withColumn("airline", counted.asNondeterministic()("airline"))
+    assert sorted(map(tuple, flights.flight_legs(watched).collect()), key=repr) == plain_legs(rows, 6)
+    assert read.value == len(rows)
