@@ -123,3 +123,14 @@ def test_published_table_is_replaced_whole(spark, tmp_path):
     assert tables.read_published(spark, root, "numbers").count() == 5
     tables.publish(spark.range(7).withColumnRenamed("id", "n"), root, "numbers", "run3")
     assert tables.read_published(spark, root, "numbers").count() == 7
+
+
+def test_lines_of_one_streamed_file_are_dealt_over_tasks(spark, tmp_path):
+    # a made-up report of 400 movements that lands as one file
+    files = spark.createDataFrame([(1, "s", "2024", "s/a", dt.datetime(2024, 2, 1), HEADER)], FILES_SCHEMA)
+    lines = spark.createDataFrame([(1, n, line(1 + n % 28, "AAA", "BBB")) for n in range(400)], LINES_SCHEMA)
+    landing, root, checkpoint = (str(tmp_path / p) for p in ("landing", "store", "checkpoint"))
+    incremental.deliveries_of(files, lines).coalesce(1).write.parquet(landing)
+    store = ingest.run_report_ingest(spark, landing, root, checkpoint)
+    assert rows_of(store.movements(incremental.movement_schema())) == batch_result(files, lines)
+    assert len(list((tmp_path / "store/deliveries/file_id=1").glob("*.parquet"))) > 1
