@@ -134,3 +134,19 @@ def test_lines_of_one_streamed_file_are_dealt_over_tasks(spark, tmp_path):
     store = ingest.run_report_ingest(spark, landing, root, checkpoint)
     assert rows_of(store.movements(incremental.movement_schema())) == batch_result(files, lines)
     assert len(list((tmp_path / "store/deliveries/file_id=1").glob("*.parquet"))) > 1
+
+
+def test_small_batches_of_a_backlog_are_applied_together(spark, tmp_path, deliveries):
+    files, lines = deliveries
+    landing, root, checkpoint = (str(tmp_path / p) for p in ("landing", "store", "checkpoint"))
+    rows = incremental.deliveries_of(files, lines)
+    for file_id in (14, 15, 10, 12):
+        rows.where(F.col("file_id") == file_id).coalesce(1).write.mode("append").parquet(landing)
+    ingest.run_report_ingest(spark, landing, root, checkpoint, max_files_per_trigger=1)
+    assert len(list((tmp_path / "store/applied").glob("*.parquet"))) == 1
+    # a run that stopped after it took two more deliveries and before it applied them
+    stopped = ingest.GatheredBatches(incremental.DeliveryStore(spark, root), checkpoint, most=5)
+    stopped.add(rows.where("file_id in (11, 13)"), 4)
+    store = ingest.run_report_ingest(spark, landing, root, checkpoint, max_files_per_trigger=1)
+    assert rows_of(store.movements(incremental.movement_schema())) == batch_result(files, lines)
+    assert len(list((tmp_path / "store/applied").glob("*.parquet"))) == 2
