@@ -7,7 +7,7 @@ names and headers that the raw files are delivered with.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ FILE_NAMES = {
     "2024": "202405-informe-ministerio.csv",
 }
 OTHER_FILE_NAME = "{}_informe_ministerio.csv"
+UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 DECIMAL = "0." + "#" * 340  # all digits that a double can have
 
 
@@ -69,6 +70,31 @@ def airport_fields() -> dict[str, Column]:
     }
 
 
+def _write_reports(lines: DataFrame, header: str, folder: str) -> dict[str, str]:
+    """Write each report's lines as text below ``folder``, by one task that streams them; gives each report's folder.
+
+    Nothing is sorted: the header goes out with the first line that the task reads.
+    """
+    spark = lines.sparkSession
+    # no or an empty dataset is named as Spark names its folder
+    named = lines.select(F.coalesce(F.nullif("dataset", F.lit("")), F.lit(UNNAMED)).alias("dataset"), "line")
+    found = {row.dataset for row in named.select("dataset").distinct().collect()}
+    folders = {name: f"{folder}/{i}" for i, name in enumerate(sorted(found | FILE_NAMES.keys() - {AIRPORTS}))}
+
+    def write(dataset: str) -> None:
+        report = spark.createDataFrame([(header,)], "line string").coalesce(1)
+        if dataset in found:
+            first = F.monotonically_increasing_id() == 0
+            line = F.when(first, F.concat(F.lit(header + "\n"), "line")).otherwise(F.col("line"))
+            report = named.where(F.col("dataset") == dataset).coalesce(1).select(line.alias("line"))
+        report.write.text(folders[dataset])
+
+    # one task each: together they take as long as the longest report
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(write, folders))
+    return folders
+
+
 def write_dashboard_files(movements: DataFrame, directory: DataFrame, root: str) -> DataFrame:
     """Write one file per report and one for the directory to ``root``; gives the reports' ``dataset`` and ``line``.
 
@@ -79,21 +105,18 @@ def write_dashboard_files(movements: DataFrame, directory: DataFrame, root: str)
     spark, work = movements.sparkSession, new_run_dir(movements.sparkSession, "dashboard-lines")
     movements.select("dataset", _line(report_fields()).alias("line")).write.parquet(f"{work}/lines")
     lines = spark.read.schema("dataset string, line string").parquet(f"{work}/lines")
+    folders = _write_reports(lines, SEPARATOR.join(report_fields()), f"{work}/files")
 
-    known = spark.createDataFrame([(name,) for name in FILE_NAMES if name != AIRPORTS], "dataset string")
-    header = lambda fields: F.lit(SEPARATOR.join(fields)).alias("line")
-    headers = lines.select("dataset").union(known).distinct().select("dataset", header(report_fields()), F.lit(0).alias("part"))
-    airports = directory.select(F.lit(AIRPORTS).alias("dataset"), _line(airport_fields()).alias("line"), F.col("source_order").alias("part"))
-    top = spark.range(1).select(F.lit(AIRPORTS).alias("dataset"), header(airport_fields()), F.lit(0).alias("part"))
-    everything = lines.withColumn("part", F.lit(1)).union(headers).union(airports).union(top)
-    ordered = everything.repartition("dataset").sortWithinPartitions("dataset", "part")
-    ordered.select("dataset", "line").write.partitionBy("dataset").text(f"{work}/files")
+    top = spark.range(1).select(F.lit(SEPARATOR.join(airport_fields())).alias("line"), F.lit(0).alias("part"))
+    airports = top.union(directory.select(_line(airport_fields()).alias("line"), F.col("source_order").alias("part")))
+    folders[AIRPORTS] = f"{work}/files/{AIRPORTS}"
+    airports.coalesce(1).sortWithinPartitions("part").select("line").write.text(folders[AIRPORTS])
 
     path = spark._jvm.org.apache.hadoop.fs.Path
     fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.mkdirs(path(root))
-    for written in fs.globStatus(path(f"{work}/files/dataset=*/part-*")):
-        dataset = unquote(written.getPath().getParent().getName().removeprefix("dataset="))
+    for dataset, folder in folders.items():
+        (written,) = fs.globStatus(path(f"{folder}/part-*"))
         target = path(root, FILE_NAMES.get(dataset, OTHER_FILE_NAME.format(dataset)))
         if fs.exists(target) or not fs.rename(written.getPath(), target):
             raise FileExistsError(f"can't write {target}")

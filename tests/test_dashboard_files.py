@@ -2,8 +2,10 @@
 
 import csv
 import datetime as dt
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aeromov.plans import jobs
 from aeromov.plans.catalog import Catalog
@@ -48,3 +50,20 @@ def test_odd_values_and_reports_without_rows(spark, data_root, tmp_path):
                       "Aeronave", "Pasajeros", "PAX", "Tipo_de_Vuelo", "Estado_Dato"]
     assert ["01/02/2025", "", "", "", "", 'Sur "A";\nB', " x ", "7", "10000000000000000000000", "", ""] in rows
     assert (tmp_path / "out" / "2019_informe_ministerio.csv").read_text(encoding="utf-8") == ";".join(header) + "\n"
+
+
+def test_reports_stream_out_unsorted(spark, tmp_path, monkeypatch):
+    plans, write = {}, DataFrameWriter.text
+
+    def text(writer, path, **options):
+        plans[path.rsplit("/", 1)[1]] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "text", text)
+    rows = spark.createDataFrame([("2019", "a"), ("2030", "b"), (None, "c"), ("2030", "d")], "dataset string, line string")
+    folders = dashboard_files._write_reports(rows.repartition(4).localCheckpoint(), "head", str(tmp_path))
+    # a sort or shuffle would hold a whole report in one task
+    assert len(plans) == 8 and not any("Sort" in plan or "Exchange" in plan for plan in plans.values())
+    texts = {name: [p.read_text() for p in Path(folder).glob("part-*")] for name, folder in folders.items()}
+    assert texts["2030"] in (["head\nb\nd\n"], ["head\nd\nb\n"])
+    assert (texts["2019"], texts["2020"], texts[dashboard_files.UNNAMED]) == (["head\na\n"], ["head\n"], ["head\nc\n"])
