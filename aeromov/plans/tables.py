@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,21 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType(), False),
 ])
 
+# Partitions that one task writes at a time; the rows of any further ones are sorted first.
+OPEN_PARTITIONS = 50
+CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession):
+    """Let tasks write several partitions at a time, where Spark would sort all rows of a task by partition."""
+    before = spark.conf.get(CONCURRENT_WRITERS)
+    spark.conf.set(CONCURRENT_WRITERS, str(max(int(before), OPEN_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(CONCURRENT_WRITERS, before)
+
 
 def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -42,7 +58,8 @@ def write_version(df: DataFrame, root: str, name: str, run_id: str, partition_by
     writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with unsorted_writes(df.sparkSession):
+        writer.parquet(path)
     return path, int(observed.get["rows"])
 
 
