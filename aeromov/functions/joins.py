load_report_folder reads its files less often

Symptom: loading a folder of report files read every line 18 times.
Evidence: on 627,408 report lines, written as files and loaded twice, load_report_folder read 16,541,964 rows in 66 text scans and took 33.9 CPU seconds. The tables of file blocks and of quoted line breaks were made for a row count and again for each join.
Fix: the bound on the blocks now comes from the scan's partitions, quoted line breaks are found once and kept, and counting the files no longer reads their lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3441 -> 2520 s, shuffle 3.36 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 137.63 -> 55.06 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 16120 -> 12785 s, shuffle 19.96 -> 19.93 GB, spill 0.00 -> 0.00 GB, read 775.95 -> 310.86 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 3010 -> 2607 s, shuffle 3.36 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 137.63 -> 55.06 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int, rows: int | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int, rows: int | None = None, keep: bool = False) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
 
     ``rows`` is a known upper bound on the row count (for example the count of
@@ -14,7 +14,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int, rows: int | None = None) ->
     the bound the join falls back to Spark's own choice: a shuffled join, with
     adaptive execution splitting skewed partitions. The hint survives later
     projections and filters, so callers decide once where the table is built.
+
+    With ``keep``, the rows themselves are fetched in place of the count, and used by
+    every join: for a small table whose making reads a large one.
     """
+    if keep:
+        fetched = df.limit(max_rows + 1).toArrow()
+        rows = fetched.num_rows
+        df = df.sparkSession.createDataFrame(fetched) if rows <= max_rows else df
     if rows is None:
         rows = df.count()
     return F.broadcast(df) if rows <= max_rows else df

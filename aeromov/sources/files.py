@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import fnmatch
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeromov.functions import parsing as P
@@ -42,10 +42,16 @@ DIRECTORY_COLUMNS = ("local", "oaci", "iata", "tipo", "denominacion", "latitud",
                      "uom_elev", "provincia", "uso")
 
 
+def _turns_quotes(line: str) -> Column:
+    """Whether a line has an odd number of quotes, so that a quoted part goes on after it or ends in it."""
+    return (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
+
+
 def numbered_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     """Every physical line of the files under ``path`` with its 0-based position in its file.
 
-    Columns: ``file_path``, ``block``, ``position``, ``line``. Within a block (file
+    Columns: ``file_path``, ``block``, ``position``, ``line``, and ``turns``, the lines with an
+    odd number of quotes in the file's earlier blocks. Within a block (file
     split) rows keep file order and their generated ids are consecutive, so
     a line's position is its block's offset plus its rank in the block; the
     offsets are running sums of the blocks' line counts in file order.
@@ -60,12 +66,16 @@ def numbered_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame
             F.monotonically_increasing_id().alias("_id"),
         )
     )
-    blocks = text.groupBy("file_path", "block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    blocks = text.groupBy("file_path", "block").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"), F.count_if(_turns_quotes("line")).alias("_turns")
+    )
     before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    offsets = broadcast_if_small(offsets.select("file_path", "block", "_first", "_offset"), BLOCK_BROADCAST_ROWS)
-    return text.join(offsets, ["file_path", "block"]).select(
-        "file_path", "block", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("position"), "line"
+    earlier = lambda count: F.coalesce(F.sum(count).over(before), F.lit(0))
+    offsets = blocks.select("file_path", "block", "_first", earlier("_n").alias("_offset"), earlier("_turns").alias("turns"))
+    # every block but the last of its file fills a partition, so the blocks need no count over the text
+    most = len(text.inputFiles()) + text.rdd.getNumPartitions()
+    return text.join(broadcast_if_small(offsets, BLOCK_BROADCAST_ROWS, rows=most), ["file_path", "block"]).select(
+        "file_path", "block", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("position"), "line", "turns"
     )
 
 
@@ -77,16 +87,12 @@ def numbered_records(lines: DataFrame) -> DataFrame:
     block, on from the number in the blocks before. So a record can cross blocks, and no task
     holds a whole file. A quote that is never closed is text, and ends with its line.
     """
-    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
-    turns = lines.where(quotes % 2 == 1).select("file_path", "block", "position")
-    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = turns.groupBy("file_path", "block").agg(F.count("*").alias("n"))
-    starts = starts.select("file_path", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    rank = F.row_number().over(Window.partitionBy("file_path", "block").orderBy("position")) + F.col("before") - 1
-    pairs = turns.join(starts, ["file_path", "block"]).withColumn("pair", (rank / 2).cast("long")).groupBy("file_path", "pair")
+    turns = lines.where(_turns_quotes("line")).select("file_path", "block", "position", "turns")
+    rank = F.row_number().over(Window.partitionBy("file_path", "block").orderBy("position")) + F.col("turns") - 1
+    pairs = turns.withColumn("pair", (rank / 2).cast("long")).groupBy("file_path", "pair")
     spans = pairs.agg(F.min("position").alias("first"), F.max("position").alias("last")).where("first < last")
     inside = spans.select("file_path", "first", F.explode(F.sequence("first", "last")).alias("position"))
-    inside = broadcast_if_small(inside, BLOCK_BROADCAST_ROWS)
+    inside = broadcast_if_small(inside, BLOCK_BROADCAST_ROWS, keep=True)
 
     marked = lines.join(inside, ["file_path", "position"], "left")
     ordered = F.array_sort(F.collect_list(F.struct("position", "line")))
@@ -152,9 +158,10 @@ def read_report_folder(spark: SparkSession, root: str, datasets: dict | None = N
         "path",
     )
     lines = numbered_records(numbered_lines(spark, root, glob))
+    # one row per path already; saying so lets Spark count the files without reading their lines
     headers = lines.where(F.col("position") == 0).select(
         F.col("file_path").alias("path"), _strip_bom(F.col("line")).alias("header")
-    )
+    ).dropDuplicates(["path"])
     report_files = files.join(headers, "path", "left").drop("path")
     ids = files.select(F.col("path").alias("file_path"), "file_id")
     report_lines = lines.where(F.col("position") > 0).join(ids, "file_path").select(

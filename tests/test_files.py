@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from aeromov.functions.joins import broadcast_if_small
 from aeromov.sources import files as folder
 from aeromov.sources import reports
 
@@ -110,3 +111,36 @@ def test_line_breaks_inside_quotes_cross_blocks(spark, tmp_path, small_splits):
     assert [r.line for r in report_lines.orderBy("line_no").collect()] == rows
     airports = [r.airport for r in reports.conform_reports(report_files, report_lines).orderBy("line_no").collect()]
     assert airports == ["A;\n\nB", long, "plain", 'x";\n"y', 'never "closed', "last"]
+
+
+def text_reads(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count(" text")
+
+
+def test_lines_are_read_no_more_than_needed(spark, tmp_path):
+    # made-up reports: one with a line break inside quotes and a quote that is never closed, one with a header only, one empty
+    root = tmp_path / "deliveries" / "upload-1"
+    root.mkdir(parents=True)
+    (root / "mov_2021.csv").write_text('Fecha;Aeropuerto\n01/01/2021;"A\nB"\n\n02/01/2021;"C\n', encoding="utf-8")
+    (root / "mov_2022.csv").write_text("Fecha;Aeropuerto\n", encoding="utf-8")
+    (root / "mov_2023.csv").write_bytes(b"")
+    report_files, report_lines = folder.read_report_folder(spark, str(tmp_path / "deliveries"))
+    # the lines and their blocks, once for lines on their own and once for those that belong together
+    assert text_reads(report_lines) == 4
+    assert text_reads(report_files.groupBy().count()) == 0
+    assert sorted((r.dataset, r.header) for r in report_files.collect()) == [
+        ("2021", "Fecha;Aeropuerto"), ("2022", "Fecha;Aeropuerto"), ("2023", None)
+    ]
+    assert [(r.line_no, r.line) for r in report_lines.orderBy("line_no").collect()] == [
+        (1, '01/01/2021;"A\nB"'), (3, ""), (4, '02/01/2021;"C')
+    ]
+
+
+def test_kept_rows_are_made_once(spark):
+    ids = spark.range(3).select("id", F.expr("uuid()").alias("made"))
+    for most in (3, 2):
+        kept = broadcast_if_small(ids, most, keep=True)
+        assert kept.columns == ids.columns and kept.count() == 3
+        plan = kept._jdf.queryExecution().optimizedPlan().toString()
+        assert ("uuid" in plan) == (most == 2)
+    assert broadcast_if_small(ids.where("id > 5"), 3, keep=True).collect() == []
