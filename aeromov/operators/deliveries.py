conform_by_date_order settles date orders without a count first

Symptom: conforming reports whose dates are written in either order read every line six times.
Evidence: on 6,275,577 report lines, conform_by_date_order read 37,653,942 rows and took 163 CPU seconds. Two of the passes only counted the files that write months first, to see whether they fit a broadcast.
Fix: the number of delivered files, which is known, bounds that table; it is counted only when there are more files than a broadcast may hold.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1768 -> 1205 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.07 -> 6.64 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9814 -> 6390 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 59.71 -> 39.40 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2101 -> 1233 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.07 -> 6.64 GB, longest task 46 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -54,12 +54,14 @@ def date_order_by_file(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_date_order(rows: DataFrame, date_order: str, broadcast_rows: int = DEFAULT_FILE_BROADCAST_ROWS) -> DataFrame:
+def with_date_order(rows: DataFrame, date_order: str, broadcast_rows: int = DEFAULT_FILE_BROADCAST_ROWS,
+                    file_count: int | None = None) -> DataFrame:
     """``rows`` with ``flight_date`` read from ``raw_date``, its text, in one of the ``DATE_ORDERS``.
 
     ``by_file`` settles the order for each file from all its rows: month first if more of
     its dates can be read only that way than only day first. All its dates are then read
-    so, and become null where they are no date in that order.
+    so, and become null where they are no date in that order. ``file_count`` is the number
+    of files, if known; it can save a pass over the rows that only counts files.
     """
     if date_order not in DATE_ORDERS:
         raise ValueError(f"date_order must be one of {', '.join(DATE_ORDERS)}")
@@ -67,7 +69,9 @@ def with_date_order(rows: DataFrame, date_order: str, broadcast_rows: int = DEFA
         parse = parse_day_first if date_order == "day_first" else parse_month_first
         return rows.withColumn("flight_date", parse("raw_date"))
     month_first = date_order_by_file(rows).where("month_first > day_first").select("file_id", F.lit(True).alias("month_first"))
-    ordered = rows.join(broadcast_if_small(month_first, broadcast_rows), "file_id", "left")
+    # one row per file at most, so only more files than a broadcast may hold need a count
+    bound = file_count if file_count is not None and file_count <= broadcast_rows else None
+    ordered = rows.join(broadcast_if_small(month_first, broadcast_rows, rows=bound), "file_id", "left")
     date = F.when(F.col("month_first"), parse_month_first("raw_date")).otherwise(F.col("flight_date"))
     return ordered.withColumn("flight_date", date).select(rows.columns)
 

@@ -138,7 +138,7 @@ class Catalog:
             self.raw.report_files, self.raw.report_lines, extras=self.extras, broadcast_rows=self.broadcast_rows,
             keep_raw=True, file_count=self.file_count, status=self.file_status,
         )
-        return with_date_order(rows, date_order, self.broadcast_rows).drop(*reports.RAW_TEXT_COLUMNS)
+        return with_date_order(rows, date_order, self.broadcast_rows, self.file_count).drop(*reports.RAW_TEXT_COLUMNS)
 
     @cached_property
     def delivered_rows(self) -> DataFrame:

@@ -46,6 +46,27 @@ def test_date_order(spark, catalog):
         (1, "2023", 3, 0, 0, 0, 1, 1), (2, "late", 0, 0, 1, 1, 0, 0), (3, "2023", 1, 1, 0, 0, 0, 0)]
 
 
+def test_dates_in_each_files_order(spark, catalog, monkeypatch):
+    # made-up files: one writes months first, one days first, one is current but has no readable date, one is empty
+    lines = {5: ["01/25/2023;AAA;1", "02/03/2023;AAA;2", "25/01/2023;AAA;3"], 6: ["25/01/2023;BBB;1", "02/03/2023;BBB;2"], 7: ["x;CCC;", ";CCC;"], 8: []}
+    lines[5].append(lines[5][0])
+    files = [(f, "a", str(f), "x.csv", dt.datetime(2023, 3, 31), HEADER) for f in lines]
+    rows = [(f, n, line) for f, found in lines.items() for n, line in enumerate(found, 1)]
+    raw = RawTables(spark.createDataFrame(files, catalog.raw.report_files.schema), spark.createDataFrame(rows, catalog.raw.report_lines.schema), None)
+    frame, counted = type(raw.report_files), []
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda df: counted.append(df.columns) or count(df))
+    dates = lambda broadcast_rows: [
+        (r.file_id, r.flight_date and r.flight_date.isoformat())
+        for r in jobs.conform_by_date_order(spark, Catalog(raw, broadcast_rows=broadcast_rows)).orderBy("file_id", "line_no").collect()
+    ]
+    expected = [(5, "2023-01-25"), (5, "2023-02-03"), (5, None), (5, "2023-01-25"), (6, "2023-01-25"), (6, "2023-03-02"), (7, None), (7, None)]
+    assert dates(4) == expected
+    # the files bound those that write months first, so no pass over the lines counts these
+    assert counted == [raw.report_files.columns]
+    assert dates(3) == expected
+
+
 def test_history(spark, catalog):
     history = jobs.dashboard_history(spark, catalog).select("file_id", "flights", "total_pax", "avg_pax")
     assert rows_of(history) == [(1, 3, 36.0, 9.0), (2, 5, 43.0, 8.6), (3, 3, 12.0, 4.0), (4, 1, 5.0, 2.5)]
