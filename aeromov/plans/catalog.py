@@ -50,6 +50,7 @@ class Catalog:
         self.use_grain = use_grain
         self._movements = movements
         self._directory = directory
+        self._kept: list[DataFrame] = []
 
     @classmethod
     def open(cls, spark: SparkSession, base_dir: str, **kwargs) -> "Catalog":
@@ -156,7 +157,20 @@ class Catalog:
     @cached_property
     def grain(self) -> DataFrame:
         """The daily movement grain, kept (memory, then disk) for the roll-ups that share it."""
-        return movement_grain(self.movements).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._keep(movement_grain(self.movements))
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def shared(self, df: DataFrame) -> DataFrame:
+        """``df``, a small table that several page tables use: kept like the grain when rolling up."""
+        return self._keep(df) if self.use_grain else df
+
+    def release(self) -> None:
+        """Drop the kept tables."""
+        while self._kept:
+            self._kept.pop().unpersist()
 
     @property
     def traffic(self) -> DataFrame:

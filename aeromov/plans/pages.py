@@ -59,7 +59,7 @@ def airline_selection(c: Catalog, airlines=None) -> DataFrame:
 
 def airport_page(c: Catalog, code=None, k: int = routes.DEFAULT_K) -> dict[str, DataFrame]:
     r = c.recent
-    top = routes.top_routes(r, k)
+    top = c.shared(routes.top_routes(r, k))
     destinations = routes.route_destinations(top, c.first_airports)
     rt = c.recent_traffic
     return {
@@ -67,7 +67,7 @@ def airport_page(c: Catalog, code=None, k: int = routes.DEFAULT_K) -> dict[str,
         "airport_flights_by_month": traffic.airport_flights_by_month(rt),
         "airport_airlines": traffic.airport_airlines(rt),
         "route_destinations": destinations,
-        "route_markers": routes.route_markers(r, c.first_airports, destinations),
+        "route_markers": routes.route_markers(rt, c.first_airports, destinations),
         "airport_flights": scopes.airport_flights(r, code, c.first_code),
     }
 

@@ -85,6 +85,6 @@ def refresh_all_reports(spark: SparkSession, base_dir: str, out_dir: str | None
             for name, df in page(catalog).items():
                 written.append((name, *tables.write_version(df, root, name, run_id)))
     finally:
-        catalog.grain.unpersist()
+        catalog.release()
     tables.commit(spark, root, run_id, written[committed:])
     return spark.createDataFrame([(name, rows) for name, _, rows in written], RESULT_SCHEMA)

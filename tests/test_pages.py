@@ -22,3 +22,13 @@ def test_grain_roll_up_equals_movement_aggregates(catalogs, page):
         assert from_movements[name].columns == from_grain[name].columns, name
         assert from_movements[name].schema == from_grain[name].schema, name
         assert rows_of(from_movements[name]) == rows_of(from_grain[name]), name
+
+
+def test_route_markers_use_what_other_tables_keep(spark, data_root):
+    catalog = Catalog.open(spark, str(data_root / "sf0.001"), use_grain=True)
+    markers = pages.airport_page(catalog)["route_markers"]
+    leaves = markers._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert not [i for i in range(leaves.size()) if "file_id#" in leaves.apply(i).output().toString()]
+    assert markers.where("role = 'route'").count() > 0
+    catalog.release()
+    assert not catalog.grain.is_cached
